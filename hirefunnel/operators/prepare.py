@@ -104,8 +104,17 @@ def _type_name(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), code.cast("int") + 1)
 
 
+def _day_text(value) -> Column:
+    return F.date_format(F.lit(value).cast("timestamp"), "yyyy-MM-dd")
+
+
 def counted_events(
-    tracking: DataFrame, types=EVENT_TYPES, keep_jobless: bool = False
+    tracking: DataFrame,
+    types=EVENT_TYPES,
+    keep_jobless: bool = False,
+    since=None,
+    from_date=None,
+    to_date=None,
 ) -> DataFrame:
     """The counted events: one row per event, ready for any funnel aggregate.
 
@@ -118,9 +127,18 @@ def counted_events(
     dedup is exact because copies are identical. The event type travels
     through the dedup as a small integer so every aggregate buffer is
     fixed-width and Spark keeps a hash aggregate.
+
+    ``since`` (inclusive time) and ``from_date``/``to_date`` (inclusive
+    dates) restrict events by ``event_time``. Each adds a comparison on the
+    stored text first, which Parquet can prune on: a parsable time on or
+    after a day always starts with a date text at or after that day's.
     """
     types = list(types)
     rows = tracking.where(F.col("custom_track").isin(*types))
+    if since is not None:
+        rows = rows.where(F.col("ts") >= _day_text(since))
+    if from_date is not None:
+        rows = rows.where(F.col("ts") >= _day_text(from_date))
     if not keep_jobless:
         rows = rows.where(F.col("job_id").isNotNull())
     rows = rows.select(
@@ -133,6 +151,12 @@ def counted_events(
         "group_id",
         "publisher_id",
     ).where(F.col("event_time").isNotNull())
+    if since is not None:
+        rows = rows.where(F.col("event_time") >= F.lit(since).cast("timestamp"))
+    if from_date is not None:
+        rows = rows.where(F.to_date("event_time") >= F.lit(from_date).cast("date"))
+    if to_date is not None:
+        rows = rows.where(F.to_date("event_time") <= F.lit(to_date).cast("date"))
     one = rows.dropDuplicates(["create_time"])
     custom_track = _type_name(F.col("type_code"))
     ids = ["job_id", *DEFAULTED_IDS] if keep_jobless else DEFAULTED_IDS

@@ -44,12 +44,22 @@ def read_table(spark: SparkSession, table: str, columns=FACT_COLUMNS) -> DataFra
     return spark.table(table).select(*columns)
 
 
-def _insert(df: DataFrame, table: str, overwrite: bool, mode: str) -> None:
+def insert_rows(
+    df: DataFrame,
+    table: str,
+    overwrite: bool,
+    mode: str = "static",
+    partition_column: str | None = PARTITION_COLUMN,
+) -> None:
+    """Insert ``df`` into ``table`` by column name; ``mode`` is the partition overwrite mode."""
     spark = df.sparkSession
     order = spark.table(table).columns
-    # Rebalance on the partition column: adaptive execution splits a big date
-    # into several files and merges small ones, so no single task writes a hot date.
-    out = df.select(*order).hint("rebalance", PARTITION_COLUMN)
+    out = df.select(*order)
+    if partition_column is not None:
+        # Rebalance on the partition column: adaptive execution splits a big
+        # partition into several files and merges small ones, so no single
+        # task writes a hot date.
+        out = out.hint("rebalance", partition_column)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
@@ -60,12 +70,12 @@ def _insert(df: DataFrame, table: str, overwrite: bool, mode: str) -> None:
 
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace the whole table with ``df``; a rerun replaces rather than appends."""
-    _insert(df, table, overwrite=True, mode="static")
+    insert_rows(df, table, overwrite=True, mode="static")
 
 
 def append_table(df: DataFrame, table: str) -> None:
     """Append ``df`` to the table."""
-    _insert(df, table, overwrite=False, mode="static")
+    insert_rows(df, table, overwrite=False, mode="static")
 
 
 def partition_dates(spark: SparkSession, table: str) -> list:
@@ -94,7 +104,7 @@ def replace_dates(
     """
     staged_dates = set(partition_dates(spark, staging))
     if staged_dates:
-        _insert(spark.table(staging), table, overwrite=True, mode="dynamic")
+        insert_rows(spark.table(staging), table, overwrite=True, mode="dynamic")
     for d in partition_dates(spark, table):
         inside = d >= first and (last is None or d <= last)
         if inside and d not in staged_dates:
@@ -120,31 +130,40 @@ def in_date_range(rows: DataFrame, first: dt.date, last: dt.date | None = None)
     return rows.where(cond)
 
 
-MARK_SCHEMA = "name string, mark timestamp, stored_at timestamp"
+MARK_SCHEMA = (
+    "name string, mark timestamp, owned_from date, log_rows bigint, stored_at timestamp"
+)
 
 
 def create_mark_table(spark: SparkSession, table: str, location: str) -> None:
-    """A small table of high-water marks, kept apart from the fact."""
+    """A small table of load marks, kept apart from the fact.
+
+    Each row records, for the load ``name``: the log's high-water mark it
+    loaded up to, the first date the load owns, and the log's row count.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({MARK_SCHEMA}) USING parquet LOCATION '{location}'"
     )
 
 
-def store_mark(spark: SparkSession, table: str, name: str, mark) -> None:
-    """Record ``mark`` for the load ``name``; call only after the load's write succeeded."""
-    row = spark.createDataFrame([(name, mark)], "name string, mark timestamp").withColumn(
-        "stored_at", F.current_timestamp()
-    )
-    row.write.insertInto(table)
+def store_mark(
+    spark: SparkSession, table: str, name: str, mark, owned_from=None, log_rows=None
+) -> None:
+    """Record a load's mark; call only after the load's write succeeded."""
+    row = spark.createDataFrame(
+        [(name, mark, owned_from, log_rows)],
+        "name string, mark timestamp, owned_from date, log_rows bigint",
+    ).withColumn("stored_at", F.current_timestamp())
+    row.select(*spark.table(table).columns).write.insertInto(table)
 
 
 def stored_mark(spark: SparkSession, table: str, name: str):
-    """The latest stored mark of the load ``name``, or None."""
+    """The latest stored mark row (``mark``, ``owned_from``, ``log_rows``) of ``name``, or None."""
     rows = (
         spark.table(table)
         .where(F.col("name") == name)
         .orderBy(F.col("stored_at").desc(), F.col("mark").desc())
-        .select("mark")
+        .select("mark", "owned_from", "log_rows")
         .take(1)
     )
-    return rows[0][0] if rows else None
+    return rows[0] if rows else None
