@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.functions import format_seconds, v1_uuid_from_micros
 from hirefunnel.operators.joins import join_lookup
+from hirefunnel.sources.session import shared_root
 from hirefunnel.schema import EVENT_TYPES, TRACKING_COLUMNS
 
 # Event-type mix of generated traffic, in the order of EVENT_TYPES.
@@ -55,10 +56,17 @@ def with_dense_index(df: DataFrame, order: list[str], name: str = "idx") -> Data
 
     Rows are range-sorted, each partition's row count is gathered (one row per
     partition), and each row's index is its partition's offset plus its
-    position inside the partition.
+    position inside the partition. The sorted rows are checkpointed to the
+    session's shared checkpoint folder first: both uses must see the same
+    partitions, which adaptive execution would otherwise be free to
+    coalesce differently in each.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id()
+    shared_root(df.sparkSession)
+    sorted_rows = (
+        df.orderBy(*order)
+        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
     )
     sizes = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first")
