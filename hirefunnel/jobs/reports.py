@@ -153,3 +153,28 @@ def sampled_daily_funnel(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     return approx.sampled_daily_funnel(_events(spark, data_dir), fraction, seed)
+
+
+def hourly_click_forecast(
+    spark: SparkSession, data_dir: str, as_of: str | None = None, history_days: int = 7
+) -> DataFrame:
+    """Next-24-hour click forecast per job, made as of the log's latest arrival time by default."""
+    import datetime as dt
+
+    from hirefunnel.functions import uuid_v1_time
+    from hirefunnel.operators.forecast import hourly_click_forecast as forecast
+
+    use_utc(spark)
+    tracking = read_tracking(spark, data_dir)
+    if as_of is None:
+        when = tracking.agg(F.max(uuid_v1_time("create_time"))).first()[0]
+    else:
+        when = dt.datetime.fromisoformat(as_of)
+    return forecast(counted_events(tracking), when, history_days)
+
+
+def qualified_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out applications scored with the learned chance of being qualified."""
+    from hirefunnel.operators.model import fit_and_score
+
+    return fit_and_score(_events(spark, data_dir))
