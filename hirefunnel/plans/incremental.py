@@ -9,7 +9,8 @@ date never disturbs another.
 The steps are separate so that a stop between any two leaves a consistent
 warehouse: staging is durable, publishing replaces whole dates, and the mark
 is stored only after publishing. A restarted cycle resumes from the stored
-mark and simply replaces the same dates again.
+mark and simply replaces the same dates again. Publishing points the
+warehouse's date partitions at the staged files, so no row is copied twice.
 """
 
 import datetime as dt
@@ -79,10 +80,14 @@ def stage_dates(
     first: dt.date,
     last: dt.date | None = None,
 ) -> tuple[str, int]:
-    """Write the recomputed rows of ``[first, last]`` to a fresh staging table; return it and its row count."""
+    """Write the recomputed rows of ``[first, last]`` to a fresh staging table.
+
+    Returns the staging table, its location and its row count.
+    """
     staging = new_table_name("staging")
-    stage_rows(spark, refresh_rows(tracking, job, first, last), staging, f"{run_dir}/{staging}")
-    return staging, spark.table(staging).count()
+    location = f"{run_dir}/{staging}"
+    stage_rows(spark, refresh_rows(tracking, job, first, last), staging, location)
+    return staging, location, spark.table(staging).count()
 
 
 def rebuild_dates(
@@ -99,8 +104,8 @@ def rebuild_dates(
     Dates outside the range are untouched; dates inside it with no events
     lose their old rows. A failed staging write leaves the warehouse as it was.
     """
-    staging, rows = stage_dates(spark, tracking, job, run_dir, first, last)
-    replace_dates(spark, table, staging, first, last)
+    staging, location, rows = stage_dates(spark, tracking, job, run_dir, first, last)
+    replace_dates(spark, table, staging, location, first, last)
     return rows
 
 
@@ -130,8 +135,8 @@ def incremental_refresh(
     if mark is None:
         mark = warehouse_mark(spark, table)
     first = first_owned_date(mark, lookback)
-    staging, rows = stage_dates(spark, tracking, job, run_dir, first)
-    replace_dates(spark, table, staging, first)
+    staging, location, rows = stage_dates(spark, tracking, job, run_dir, first)
+    replace_dates(spark, table, staging, location, first)
     if mark_table is not None:
         store_mark(spark, mark_table, LOAD_NAME, source["source_mark"], first, source["rows"])
     return rows
@@ -206,8 +211,8 @@ def run_cycle(
     plan = plan_cycle(spark, tracking, table, mark_table, lookback, name)
     rows = 0
     if plan.has_new_data:
-        staging, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from)
-        replace_dates(spark, table, staging, plan.owned_from)
+        staging, location, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from)
+        replace_dates(spark, table, staging, location, plan.owned_from)
         commit_cycle(spark, mark_table, plan, name)
     else:
         log.info("no new data found")

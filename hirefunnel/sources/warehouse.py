@@ -88,27 +88,53 @@ def partition_dates(spark: SparkSession, table: str) -> list:
     return out
 
 
+def _spec(d: dt.date) -> str:
+    return f"PARTITION ({PARTITION_COLUMN} = DATE'{d}')"
+
+
+def publish_partitions(
+    spark: SparkSession, table: str, staging: str, staging_location: str, owned: list
+) -> None:
+    """Make the staged dates the table's, and drop the ``owned`` dates the staging lacks.
+
+    Publishing is two catalog statements and copies no data: the table's
+    partitions for the staged dates are pointed at the staged files. The old
+    files are left where they are.
+    """
+    staged = sorted(set(partition_dates(spark, staging)))
+    present = set(partition_dates(spark, table))
+    gone = sorted((set(owned) | set(staged)) & present)
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(d) for d in gone))
+    if staged:
+        adds = " ".join(
+            f"{_spec(d)} LOCATION '{staging_location}/{PARTITION_COLUMN}={d}'" for d in staged
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {adds}")
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    spark.catalog.refreshTable(table)
+
+
 def replace_dates(
     spark: SparkSession,
     table: str,
     staging: str,
+    staging_location: str,
     first: dt.date,
     last: dt.date | None = None,
 ) -> None:
     """Publish a staged load: the table's dates in ``[first, last]`` become the staged rows.
 
-    ``staging`` is a partitioned table holding only rows inside the range.
-    Staged dates replace the table's dates by dynamic partition overwrite;
-    then table dates in the range that the staging lacks are dropped. Dates
-    outside the range are never touched.
+    ``staging`` is a partitioned table at ``staging_location`` holding only
+    rows inside the range. Table dates in the range that the staging lacks
+    are dropped; dates outside the range are never touched.
     """
-    staged_dates = set(partition_dates(spark, staging))
-    if staged_dates:
-        insert_rows(spark.table(staging), table, overwrite=True, mode="dynamic")
-    for d in partition_dates(spark, table):
-        inside = d >= first and (last is None or d <= last)
-        if inside and d not in staged_dates:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{d}')")
+    owned = [
+        d
+        for d in partition_dates(spark, table)
+        if d >= first and (last is None or d <= last)
+    ]
+    publish_partitions(spark, table, staging, staging_location, owned)
 
 
 def stage_rows(

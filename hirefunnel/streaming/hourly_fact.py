@@ -4,8 +4,8 @@ State holds one deduplication key per event and one aggregate per bucket.
 There is no event-time watermark: the log carries events days late and a
 few with times a year ahead, and none may be dropped, so bucket state is
 kept for the life of the query. Each micro-batch emits the buckets it
-changed with their running totals; the sink replaces those buckets' dates
-in the warehouse. Writing the same totals twice gives the same table, which
+changed with their running totals; the sink stages those buckets' dates
+and points the warehouse's partitions at them. Writing the same totals twice gives the same table, which
 makes a replayed micro-batch harmless.
 """
 
@@ -27,12 +27,7 @@ from hirefunnel.schema import (
     UNQUALIFIED,
 )
 from hirefunnel.sources.session import new_table_name
-from hirefunnel.sources.warehouse import (
-    create_partitioned_table,
-    insert_rows,
-    partition_dates,
-    stage_rows,
-)
+from hirefunnel.sources.warehouse import create_partitioned_table, publish_partitions, stage_rows
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -96,9 +91,9 @@ def upsert_buckets(
         stored = spark.table(table).where(F.col("dates").isin(days))
         kept = stored.join(fact.select(*BUCKET_KEY), BUCKET_KEY, "left_anti")
         staging = new_table_name("stream_staging")
-        stage_rows(spark, kept.unionByName(fact), staging, f"{run_dir}/{staging}")
-        if partition_dates(spark, staging):
-            insert_rows(spark.table(staging), table, overwrite=True, mode="dynamic")
+        location = f"{run_dir}/{staging}"
+        stage_rows(spark, kept.unionByName(fact), staging, location)
+        publish_partitions(spark, table, staging, location, days)
     finally:
         fact.unpersist()
 
