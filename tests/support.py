@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows, as multisets of rows."""
+"""Comparing Spark results with expected rows, as multisets of rows."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""The hourly fact and its building blocks against reference SQL and hand-derived rows."""
+"""The hourly fact and its building blocks against their SQL statements and hand-derived rows."""
 
 import datetime as dt
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     result = job(spark, data_dir(folder))
     assert_same_rows(result, duck_rows(duck(data_dir(folder)), sql))
 

@@ -1,4 +1,4 @@
-"""Incremental loads, rebuilds, repairs and validation against reference SQL and load properties."""
+"""Incremental loads, rebuilds, repairs and validation against their SQL statements and load properties."""
 
 import datetime as dt
 import tempfile
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     result = job(spark, data_dir(folder))
     assert_same_rows(result, duck_rows(duck(data_dir(folder)), sql))
 

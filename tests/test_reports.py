@@ -1,4 +1,4 @@
-"""Reports, data-quality checks, marks and generator pools against reference SQL."""
+"""Reports, data-quality checks, marks and generator pools against their SQL statements."""
 
 import math
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_sql_statement(spark, folder, job, sql):
     result = job(spark, data_dir(folder))
     assert_same_rows(result, duck_rows(duck(data_dir(folder)), sql))
 
