@@ -25,17 +25,19 @@ from hirefunnel.functions import parse_event_time
 from hirefunnel.operators.marks import target_mark
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.operators.warehouse import hourly_fact
-from hirefunnel.schema import FACT_COLUMNS
+from hirefunnel.schema import FACT_COLUMNS, TRACKING_COLUMNS
 from hirefunnel.sources.session import new_table_name
 from hirefunnel.sources.warehouse import (
     create_mark_table,
     create_partitioned_table,
     in_date_range,
     overwrite_table,
+    publish_partitions,
     read_table,
     replace_dates,
     stage_rows,
     store_mark,
+    stored_fingerprints,
     stored_mark,
 )
 
@@ -57,12 +59,40 @@ def delta_fact(tracking: DataFrame, job: DataFrame, mark) -> DataFrame:
     return hourly_fact(counted_events(tracking, since=mark), job, "entity")
 
 
-def refresh_rows(tracking: DataFrame, job: DataFrame, first: dt.date, last: dt.date | None = None):
-    """Bucket-freshness fact rows dated in ``[first, last]``, from all events of those dates."""
+def refresh_rows(
+    tracking: DataFrame,
+    job: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+    only: list | None = None,
+):
+    """Bucket-freshness fact rows dated in ``[first, last]`` (or just the dates ``only``).
+
+    Rows are computed from all events of those dates, whenever they arrived.
+    """
     events = counted_events(tracking, from_date=first, to_date=last)
+    if only is not None:
+        events = events.where(F.to_date("event_time").isin(list(only)))
     return in_date_range(hourly_fact(events, job, "bucket"), first, last)
 
 
+def log_fingerprint(tracking: DataFrame) -> DataFrame:
+    """One row per event date (NULL for unparsable times): latest time, rows and a content digest.
+
+    The digest sums a 31-bit hash of every whole row, so any added, removed
+    or rewritten row of a date changes the date's fingerprint. It is one
+    narrow aggregate with map-side combining; its output has one row per
+    date in the log's span.
+    """
+    t = parse_event_time("ts")
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in TRACKING_COLUMNS]), F.lit(1 << 31))
+    return tracking.groupBy(F.to_date(t).alias("dates")).agg(
+        F.max(t).alias("latest"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(row_hash).alias("digest"),
+    )
+
+
 def warehouse_mark(spark: SparkSession, table: str) -> dt.datetime:
     """The warehouse's latest ``updated_at``, or the early default."""
     return target_mark(spark.table(table)).first()[0]
@@ -79,14 +109,15 @@ def stage_dates(
     run_dir: str,
     first: dt.date,
     last: dt.date | None = None,
-) -> tuple[str, int]:
-    """Write the recomputed rows of ``[first, last]`` to a fresh staging table.
+    only: list | None = None,
+) -> tuple[str, str, int]:
+    """Write the recomputed rows of ``[first, last]`` (or of the dates ``only``) to a fresh staging table.
 
     Returns the staging table, its location and its row count.
     """
     staging = new_table_name("staging")
     location = f"{run_dir}/{staging}"
-    stage_rows(spark, refresh_rows(tracking, job, first, last), staging, location)
+    stage_rows(spark, refresh_rows(tracking, job, first, last, only), staging, location)
     return staging, location, spark.table(staging).count()
 
 
@@ -144,13 +175,19 @@ def incremental_refresh(
 
 @dataclass
 class CyclePlan:
-    """What one load cycle found: both marks, the decision and the dates it owns."""
+    """What one load cycle found: both marks, the decision, the dates it owns and must rebuild.
+
+    ``dirty`` is None when every owned date is rebuilt (the first cycle), else
+    the owned dates whose log rows changed since the last committed cycle.
+    """
 
     source_mark: dt.datetime | None
     target_mark: dt.datetime
     has_new_data: bool
     owned_from: dt.date
     log_rows: int
+    fingerprints: list
+    dirty: list | None
 
 
 def plan_cycle(
@@ -161,36 +198,73 @@ def plan_cycle(
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
     name: str = LOAD_NAME,
 ) -> CyclePlan:
-    """Compare the log with the last stored mark (or the warehouse when none is stored).
-
-    The first cycle takes the warehouse's latest ``updated_at`` as its mark
-    and owns dates from ``date(mark - lookback)`` on; later cycles keep that
-    date, so an event arriving days late still lands in an owned date. A
-    cycle has new data when the log's latest event time passed the stored
-    mark, or when rows arrived since (their times may all be older, or a
-    skewed future time may already hold the mark). A NULL source mark is
-    never new data.
+    """Compare the log with the last committed cycle (or the warehouse when there is none).
+
+    One aggregate over the log gives its per-date fingerprints, hence its
+    latest event time and row count. The first cycle takes the warehouse's
+    latest ``updated_at`` as its mark and owns dates from
+    ``date(mark - lookback)`` on. Later cycles keep that date, so an event
+    arriving days late still lands in an owned date, and rebuild only the
+    owned dates whose fingerprint changed. A cycle has new data when the
+    log's latest event time passed the stored mark or an owned date changed
+    (its events may all be older, or a skewed future time may hold the mark).
+    A NULL source mark is never new data.
     """
-    source = tracking.agg(
-        F.max(parse_event_time("ts")).alias("source_mark"), F.count(F.lit(1)).alias("rows")
-    ).first()
+    by_date = log_fingerprint(tracking).collect()
+    times = [r["latest"] for r in by_date if r["latest"] is not None]
+    src = max(times) if times else None
+    rows = sum(r["rows"] for r in by_date)
     state = stored_mark(spark, mark_table, name)
     if state is None:
         target = warehouse_mark(spark, table)
         owned_from = first_owned_date(target, lookback)
-        arrived = False
+        dirty = None
     else:
         target, owned_from = state["mark"], state["owned_from"]
-        arrived = source["rows"] != state["log_rows"]
-    src = source["source_mark"]
-    has_new = src is not None and (src > target or arrived)
-    return CyclePlan(src, target, has_new, owned_from, source["rows"])
+        before = stored_fingerprints(spark, mark_table, name, state["cycle"])
+        now = {
+            r["dates"]: (r["rows"], r["digest"])
+            for r in by_date
+            if r["dates"] is not None and r["dates"] >= owned_from
+        }
+        dirty = sorted(d for d in set(before) | set(now) if before.get(d) != now.get(d))
+    has_new = src is not None and (src > target or bool(dirty))
+    fingerprints = [
+        (r["dates"], r["rows"], r["digest"])
+        for r in by_date
+        if r["dates"] is not None and r["dates"] >= owned_from
+    ]
+    return CyclePlan(src, target, has_new, owned_from, rows, fingerprints, dirty)
 
 
 def commit_cycle(spark: SparkSession, mark_table: str, plan: CyclePlan, name: str = LOAD_NAME) -> None:
-    """Store the cycle's mark; only after its rows were published."""
+    """Store the cycle's mark and fingerprints; only after its rows were published."""
     mark = max(plan.source_mark, plan.target_mark)
-    store_mark(spark, mark_table, name, mark, plan.owned_from, plan.log_rows)
+    store_mark(
+        spark, mark_table, name, mark, plan.owned_from, plan.log_rows, plan.fingerprints
+    )
+
+
+def publish_cycle(
+    spark: SparkSession,
+    tracking: DataFrame,
+    job: DataFrame,
+    table: str,
+    run_dir: str,
+    plan: CyclePlan,
+) -> int:
+    """Stage and publish the dates the plan must rebuild; return the rows written."""
+    if plan.dirty is None:
+        staging, location, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from)
+        replace_dates(spark, table, staging, location, plan.owned_from)
+        return rows
+    if not plan.dirty:
+        return 0
+    staging, location, rows = stage_dates(
+        spark, tracking, job, run_dir, min(plan.dirty), max(plan.dirty), plan.dirty
+    )
+    publish_partitions(spark, table, staging, location, plan.dirty)
+    return rows
 
 
 def run_cycle(
@@ -211,8 +285,7 @@ def run_cycle(
     plan = plan_cycle(spark, tracking, table, mark_table, lookback, name)
     rows = 0
     if plan.has_new_data:
-        staging, location, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from)
-        replace_dates(spark, table, staging, location, plan.owned_from)
+        rows = publish_cycle(spark, tracking, job, table, run_dir, plan)
         commit_cycle(spark, mark_table, plan, name)
     else:
         log.info("no new data found")

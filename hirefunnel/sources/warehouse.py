@@ -157,39 +157,81 @@ def in_date_range(rows: DataFrame, first: dt.date, last: dt.date | None = None)
 
 
 MARK_SCHEMA = (
-    "name string, mark timestamp, owned_from date, log_rows bigint, stored_at timestamp"
+    "name string, cycle string, mark timestamp, owned_from date, log_rows bigint,"
+    " stored_at timestamp"
 )
+# Per-date fingerprint of the log as a load last saw it: rows and a digest of their contents.
+FINGERPRINT_SCHEMA = "name string, cycle string, dates date, rows bigint, digest bigint"
+
+
+def fingerprint_table(mark_table: str) -> str:
+    return f"{mark_table}_dates"
 
 
 def create_mark_table(spark: SparkSession, table: str, location: str) -> None:
-    """A small table of load marks, kept apart from the fact.
+    """Small tables of load marks, kept apart from the fact.
 
-    Each row records, for the load ``name``: the log's high-water mark it
-    loaded up to, the first date the load owns, and the log's row count.
+    Each mark row records, for the load ``name`` and one committed cycle:
+    the log's high-water mark it loaded up to, the first date the load owns
+    and the log's row count. The fingerprint table beside it records the
+    log's per-date fingerprints at that cycle.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({MARK_SCHEMA}) USING parquet LOCATION '{location}'"
     )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {fingerprint_table(table)} ({FINGERPRINT_SCHEMA})"
+        f" USING parquet LOCATION '{location}_dates'"
+    )
 
 
 def store_mark(
-    spark: SparkSession, table: str, name: str, mark, owned_from=None, log_rows=None
+    spark: SparkSession,
+    table: str,
+    name: str,
+    mark,
+    owned_from=None,
+    log_rows=None,
+    fingerprints=None,
 ) -> None:
-    """Record a load's mark; call only after the load's write succeeded."""
+    """Record a load's mark, and optionally its per-date fingerprints, after its write succeeded.
+
+    ``fingerprints`` is a list of ``(date, rows, digest)``. The fingerprints
+    are written first and the mark row last: a cycle counts as committed only
+    once its mark row exists.
+    """
+    import uuid
+
+    cycle = uuid.uuid4().hex
+    if fingerprints:
+        fp = spark.createDataFrame(
+            [(name, cycle, d, n, h) for d, n, h in fingerprints], FINGERPRINT_SCHEMA
+        )
+        fp.write.insertInto(fingerprint_table(table))
     row = spark.createDataFrame(
-        [(name, mark, owned_from, log_rows)],
-        "name string, mark timestamp, owned_from date, log_rows bigint",
+        [(name, cycle, mark, owned_from, log_rows)],
+        "name string, cycle string, mark timestamp, owned_from date, log_rows bigint",
     ).withColumn("stored_at", F.current_timestamp())
     row.select(*spark.table(table).columns).write.insertInto(table)
 
 
 def stored_mark(spark: SparkSession, table: str, name: str):
-    """The latest stored mark row (``mark``, ``owned_from``, ``log_rows``) of ``name``, or None."""
+    """The latest committed mark row (``cycle``, ``mark``, ``owned_from``, ``log_rows``), or None."""
     rows = (
         spark.table(table)
         .where(F.col("name") == name)
         .orderBy(F.col("stored_at").desc(), F.col("mark").desc())
-        .select("mark", "owned_from", "log_rows")
+        .select("cycle", "mark", "owned_from", "log_rows")
         .take(1)
     )
     return rows[0] if rows else None
+
+
+def stored_fingerprints(spark: SparkSession, table: str, name: str, cycle: str) -> dict:
+    """The per-date fingerprints a committed cycle stored: ``{date: (rows, digest)}``."""
+    rows = (
+        spark.table(fingerprint_table(table))
+        .where((F.col("name") == name) & (F.col("cycle") == cycle))
+        .collect()
+    )
+    return {r["dates"]: (r["rows"], r["digest"]) for r in rows}

@@ -132,3 +132,33 @@ def test_uuid_round_trip(spark):
         parsed = uuid.UUID(r["u"])
         assert parsed.version == 1
         assert (parsed.time - 0x01B21DD213814000) // 10 == r["m"]
+
+
+def test_cycles_rebuild_only_changed_dates(spark):
+    from hirefunnel.operators.prepare import counted_events
+    from hirefunnel.operators.warehouse import hourly_fact
+    from hirefunnel.schema import FACT_SCHEMA, JOB_SCHEMA, TRACKING_SCHEMA
+    from hirefunnel.sources.warehouse import read_table
+
+    def ev(n, ts, job, track="click"):
+        return (f"ev-{n}", 1, 7, track, 3, job, 5, ts)
+
+    first = [ev(1, "2026-05-01 10:00:00", 1), ev(2, "2026-05-02 11:00:00", 1), ev(3, "2026-05-03 12:00:00", 2)]
+    late = [ev(4, "2026-05-02 11:30:00", 2, "unqualified")]
+    job = spark.createDataFrame([(1, 100, None, None, "a", None), (2, 200, None, None, "b", None)], JOB_SCHEMA)
+    run = tempfile.mkdtemp(prefix="cycles-")
+    empty = spark.createDataFrame([], FACT_SCHEMA)
+    incremental.seed_warehouse(spark, empty, "wh_cycles", f"{run}/wh")
+    marks = incremental.new_mark_table(spark, run)
+    log1 = spark.createDataFrame(first, TRACKING_SCHEMA)
+    assert incremental.run_cycle(spark, log1, job, "wh_cycles", marks, run)["has_new_data"]
+    assert not incremental.run_cycle(spark, log1, job, "wh_cycles", marks, run)["has_new_data"]
+    log2 = spark.createDataFrame(first + late, TRACKING_SCHEMA)
+    plan = incremental.plan_cycle(spark, log2, "wh_cycles", marks)
+    assert plan.has_new_data and plan.dirty == [dt.date(2026, 5, 2)]
+    report = incremental.run_cycle(spark, log2, job, "wh_cycles", marks, run)
+    assert report["rows_written"] == 2
+    expected = hourly_fact(counted_events(log2), job, "bucket")
+    assert normalized(tuple(r) for r in read_table(spark, "wh_cycles").collect()) == normalized(
+        tuple(r) for r in expected.collect()
+    )
