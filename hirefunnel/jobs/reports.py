@@ -178,3 +178,11 @@ def qualified_application_model(spark: SparkSession, data_dir: str) -> DataFrame
     from hirefunnel.operators.model import fit_and_score
 
     return fit_and_score(_events(spark, data_dir))
+
+
+def publisher_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.publisher_quality_score(_events(spark, data_dir))
+
+
+def campaign_daily_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_daily_pacing(_events(spark, data_dir))

@@ -221,3 +221,53 @@ def entity_last_seen(events: DataFrame) -> DataFrame:
         F.max(F.when(_is(CLICK), F.col("event_time"))).alias("last_click_time"),
         F.max(F.when(_is(UNQUALIFIED), F.col("event_time"))).alias("last_unqualified_time"),
     )
+
+
+def publisher_quality_score(events: DataFrame, prior_strength: float = 20.0) -> DataFrame:
+    """Per publisher: applications, raw and smoothed qualification rate, and its rank.
+
+    A site with three applications and three qualified ones is not better
+    than a site with three thousand at 90%. Each publisher's rate is shrunk
+    toward the rate over all publishers, as if it had ``prior_strength``
+    extra applications at that rate, so small sites rank by evidence. The
+    overall rate is one more aggregate over the per-publisher rows.
+    """
+    per_pub = events.groupBy("publisher_id").agg(
+        _applications().alias("applications"), _count(QUALIFIED).alias("qualified")
+    ).where(F.col("applications") > 0)
+    everyone = Window.partitionBy()
+    overall = F.sum("qualified").over(everyone) / F.sum("applications").over(everyone)
+    scored = per_pub.withColumn("overall_rate", overall).withColumn(
+        "smoothed_rate",
+        (F.col("qualified") + F.lit(prior_strength) * F.col("overall_rate"))
+        / (F.col("applications") + F.lit(prior_strength)),
+    )
+    rank = Window.orderBy(F.col("smoothed_rate").desc(), F.col("publisher_id").asc())
+    return scored.select(
+        "publisher_id",
+        "applications",
+        "qualified",
+        _ratio(F.col("qualified"), F.col("applications")).alias("qualified_rate"),
+        "smoothed_rate",
+        F.row_number().over(rank).cast("int").alias("rank"),
+    )
+
+
+def campaign_daily_pacing(events: DataFrame, window_days: int = 7) -> DataFrame:
+    """Per campaign and day with spend: the day's spend beside its trailing daily average.
+
+    ``pace`` is the day's spend over the mean daily spend of the
+    ``window_days`` days before it (days without spend count 0), NULL when
+    those days had no spend. Values well above 1 flag campaigns burning
+    budget faster than usual.
+    """
+    daily = (
+        _dated(events.where(_is(CLICK)))
+        .groupBy("campaign_id", "dates")
+        .agg(F.sum("bid").alias("spend"), F.count(F.lit(1)).alias("clicks"))
+    )
+    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("dates")).rangeBetween(-window_days, -1)
+    trailing = F.coalesce(F.sum("spend").over(before), F.lit(0).cast("bigint")) / F.lit(float(window_days))
+    return daily.withColumn("trailing_daily_spend", trailing).withColumn(
+        "pace", _ratio(F.col("spend"), F.col("trailing_daily_spend"))
+    )

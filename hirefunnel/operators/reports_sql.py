@@ -96,3 +96,24 @@ SELECT job_id, publisher_id, campaign_id, group_id, max(event_time) AS last_even
        max(event_time) FILTER (WHERE custom_track = 'unqualified') AS last_unqualified_time
 FROM {_CE} GROUP BY ALL
 """
+
+PUBLISHER_QUALITY_SCORE_SQL = f"""
+WITH p AS (
+  SELECT publisher_id, {_APPS} AS applications, {_n('qualified')} AS qualified
+  FROM {_CE} GROUP BY publisher_id HAVING {_APPS} > 0),
+o AS (SELECT sum(qualified) / sum(applications) AS overall_rate FROM p),
+s AS (SELECT p.*, (qualified + 20.0 * o.overall_rate) / (applications + 20.0) AS smoothed_rate FROM p, o)
+SELECT publisher_id, applications, qualified, qualified / applications AS qualified_rate, smoothed_rate,
+       CAST(row_number() OVER (ORDER BY smoothed_rate DESC, publisher_id) AS INTEGER) AS rank
+FROM s
+"""
+
+CAMPAIGN_DAILY_PACING_SQL = f"""
+WITH d AS (SELECT campaign_id, dates, CAST(sum(bid) AS BIGINT) AS spend, count(*) AS clicks
+           FROM {_CE} WHERE custom_track = 'click' GROUP BY ALL),
+t AS (SELECT a.campaign_id, a.dates, a.spend, a.clicks,
+             coalesce((SELECT sum(b.spend) FROM d b WHERE b.campaign_id = a.campaign_id
+                       AND b.dates BETWEEN a.dates - 7 AND a.dates - 1), 0) / 7.0 AS trailing_daily_spend
+      FROM d a)
+SELECT *, CASE WHEN trailing_daily_spend <> 0 THEN spend / trailing_daily_spend END AS pace FROM t
+"""

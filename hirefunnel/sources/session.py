@@ -21,7 +21,14 @@ def shared_root(spark: SparkSession) -> str:
     setting is required. Only a local-mode session, where the machine is the
     whole cluster, gets its own folder when the setting is absent.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local context; its setting is all there is.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        return root.rstrip("/")
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")

@@ -24,6 +24,8 @@ CASES = [
     (jobs.idle_jobs, reports_sql.IDLE_JOBS_SQL),
     (jobs.company_daily_spend, reports_sql.COMPANY_DAILY_SPEND_SQL),
     (jobs.entity_last_seen, reports_sql.ENTITY_LAST_SEEN_SQL),
+    (jobs.publisher_quality_score, reports_sql.PUBLISHER_QUALITY_SCORE_SQL),
+    (jobs.campaign_daily_pacing, reports_sql.CAMPAIGN_DAILY_PACING_SQL),
     (jobs.late_event_report, quality_sql.LATE_EVENT_REPORT_SQL),
     (jobs.orphan_job_events, quality_sql.ORPHAN_JOB_EVENTS_SQL),
     (jobs.unknown_publisher_events, quality_sql.UNKNOWN_PUBLISHER_EVENTS_SQL),
