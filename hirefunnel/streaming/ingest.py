@@ -4,13 +4,15 @@ A replay is recognised against every key accepted or rejected in earlier
 micro-batches, which are kept in a key table. All three outputs (clean,
 quarantine, keys) are partitioned by micro-batch id and written with dynamic
 partition overwrite, so a micro-batch replayed after a failure rewrites its
-own partitions and nothing else.
+own partitions and nothing else. The key table is also partitioned by the
+arrival date inside each key: a replay carries its first copy's key, so a
+micro-batch only reads the keys of the arrival days it holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.functions import parse_event_time
+from hirefunnel.functions import parse_event_time, uuid_v1_time
 from hirefunnel.operators.prepare import default_bid
 from hirefunnel.operators.validation import REPLAY, expand_copies, first_copy_reason, uuid_ok
 from hirefunnel.schema import DEFAULTED_IDS, TRACKING_COLUMNS
@@ -19,28 +21,41 @@ from hirefunnel.streaming.hourly_fact import DEFAULT_TRIGGER, read_log_stream
 BATCH_COLUMN = "batch_id"
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+ARRIVAL_COLUMN = "arrival_date"
+
+
+def _write_batch(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BATCH_COLUMN
+        *partitions, BATCH_COLUMN
     ).parquet(path)
 
 
-def _earlier_keys(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
+def _earlier_keys(
+    spark: SparkSession, keys_path: str, batch_id: int, days: list
+) -> DataFrame | None:
     try:
         keys = spark.read.parquet(keys_path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return keys.where(F.col(BATCH_COLUMN) < batch_id).select("create_time")
+    arrival = F.col(ARRIVAL_COLUMN).isin([d for d in days if d is not None])
+    if None in days:
+        arrival = arrival | F.col(ARRIVAL_COLUMN).isNull()
+    return keys.where(arrival & (F.col(BATCH_COLUMN) < batch_id)).select("create_time")
 
 
 def validate_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str) -> None:
     """Classify one micro-batch against earlier keys and write its three outputs."""
-    events = rows.select(*TRACKING_COLUMNS).groupBy(*TRACKING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    earlier = _earlier_keys(spark, f"{out}/keys", batch_id)
+    events = (
+        rows.select(*TRACKING_COLUMNS)
+        .groupBy(*TRACKING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn(ARRIVAL_COLUMN, F.to_date(uuid_v1_time("create_time")))
+    ).persist()
+    # One value per arrival day in the micro-batch: a short list.
+    days = [r[0] for r in events.select(ARRIVAL_COLUMN).distinct().collect()]
+    earlier = _earlier_keys(spark, f"{out}/keys", batch_id, days)
     if earlier is not None:
         seen = earlier.distinct().withColumn("seen", F.lit(True))
         events = events.join(seen, "create_time", "left")
@@ -71,11 +86,12 @@ def validate_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str
             f"{out}/clean_events",
         )
         new_keys = judged.where(~F.coalesce(F.col("seen"), F.lit(False))).select(
-            "create_time", F.lit(batch_id).alias(BATCH_COLUMN)
+            "create_time", ARRIVAL_COLUMN, F.lit(batch_id).alias(BATCH_COLUMN)
         )
-        _write_batch(new_keys, f"{out}/keys")
+        _write_batch(new_keys, f"{out}/keys", ARRIVAL_COLUMN)
     finally:
         judged.unpersist()
+        events.unpersist()
 
 
 def start_ingest_stream(
