@@ -9,7 +9,7 @@ its metadata log, so every first copy is appended exactly once.
 from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.schema import TRACKING_COLUMNS
-from hirefunnel.streaming.hourly_fact import DEFAULT_TRIGGER, read_log_stream
+from hirefunnel.streaming.hourly_fact import DEFAULT_TRIGGER, read_log_stream, use_rocksdb_state
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def start_dedup_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Append each event's first copy to the Parquet table at ``output``."""
+    use_rocksdb_state(spark)
     return (
         first_copies(read_log_stream(spark, landing, max_files_per_trigger))
         .writeStream.outputMode("append")

@@ -30,6 +30,20 @@ from hirefunnel.sources.session import new_table_name
 from hirefunnel.sources.warehouse import create_partitioned_table, publish_partitions, stage_rows
 
 DEFAULT_TRIGGER = "10 seconds"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk rather than on the JVM heap.
+
+    The dedup keys and bucket totals grow with the log, so heap-backed state
+    would not hold at scale. A provider the session already chose is kept:
+    a query must restart with the provider its checkpoint was written with.
+    """
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
 def read_log_stream(
@@ -122,6 +136,7 @@ def start_hourly_fact_stream(
 
     ``writer`` replaces the default micro-batch writer, e.g. to wrap it.
     """
+    use_rocksdb_state(spark)
     create_partitioned_table(spark, table, f"{run_dir}/{table}")
     totals = bucket_totals(counted_event_stream(read_log_stream(spark, landing, max_files_per_trigger)))
     return (
