@@ -59,26 +59,31 @@ def attach_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, spend and mean bid per hourly bucket, from click events alone."""
     tracking, _ = _inputs(spark, data_dir)
     return metrics.click_metrics(tracking)
 
 
 def conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions per hourly bucket, from conversion events alone."""
     tracking, _ = _inputs(spark, data_dir)
     return metrics.conversion_counts(tracking)
 
 
 def qualified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualified applications per hourly bucket, from qualified events alone."""
     tracking, _ = _inputs(spark, data_dir)
     return metrics.qualified_counts(tracking)
 
 
 def unqualified_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unqualified applications per hourly bucket, from unqualified events alone."""
     tracking, _ = _inputs(spark, data_dir)
     return metrics.unqualified_counts(tracking)
 
 
 def entity_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest unqualified event time per job, publisher, campaign and group."""
     tracking, _ = _inputs(spark, data_dir)
     return metrics.entity_updated_at(tracking)
 
@@ -102,26 +107,31 @@ def job_dimension_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_jobless_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows that name a job, before any aggregation."""
     tracking, _ = _inputs(spark, data_dir)
     return prepare.drop_jobless_events(tracking)
 
 
 def event_type_filter(spark: SparkSession, data_dir: str, event_type: str = "click") -> DataFrame:
+    """Log rows of one event type, matched exactly as stored."""
     tracking, _ = _inputs(spark, data_dir)
     return prepare.filter_event_type(tracking, event_type)
 
 
 def null_id_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows with missing ids as 0 and a click's missing bid as 0."""
     tracking, _ = _inputs(spark, data_dir)
     return prepare.default_null_ids(tracking)
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date and hour of each log row's parsed event time."""
     tracking, _ = _inputs(spark, data_dir)
     return prepare.time_buckets(tracking)
 
 
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged event once, replays collapsed on create_time."""
     tracking, _ = _inputs(spark, data_dir)
     return prepare.dedup_events(tracking)
 

@@ -107,11 +107,13 @@ def warehouse_partitioned_scan(
 
 
 def event_time_from_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log row\'s create_time with the time its version-1 UUID carries."""
     use_utc(spark)
     return backfill.event_time_from_uuid(read_tracking(spark, data_dir))
 
 
 def fill_missing_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with only missing or unreadable event times repaired from the UUID."""
     use_utc(spark)
     return backfill.fill_missing_event_time(read_tracking(spark, data_dir))
 

@@ -7,6 +7,23 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+# Settings these jobs are designed for on a large cluster. Adaptive execution
+# sizes shuffles from a high initial partition count and splits skewed join
+# partitions; streaming state lives in RocksDB rather than on the heap.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: the log's times are UTC wall-clock values."""
