@@ -68,3 +68,17 @@ def read_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact as an earlier loader left it."""
     return read_declared(spark, table_path(data_dir, "fact_history"), FACT_SCHEMA)
+
+
+def write_rows(df: DataFrame, fmt: str = "parquet", mode: str = "append", path: str | None = None, **options) -> None:
+    """Write rows through any Spark data source by name: a file format, or a connector such
+    as ``org.apache.spark.sql.cassandra`` with ``keyspace``/``table`` options.
+
+    File sinks do not upsert; use :func:`hirefunnel.sources.log_store.upsert_log` when rows
+    must be keyed.
+    """
+    writer = df.write.format(fmt).mode(mode).options(**options)
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
