@@ -4,7 +4,7 @@ The warehouse after a load is stated directly: the old rows the load does
 not own, plus the recomputed rows it does.
 """
 
-from hirefunnel.operators.metrics_sql import HOURLY_FACT_BUCKET_FRESHNESS_SQL, _fact, _merged, KEY
+from hirefunnel.operators.metrics_sql import HOURLY_FACT_BUCKET_FRESHNESS_SQL, _merged
 from hirefunnel.operators.prepare_sql import CLEAN_EVENTS_SQL
 
 _HISTORY = """

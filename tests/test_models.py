@@ -4,11 +4,9 @@ import datetime as dt
 import math
 from collections import Counter
 
-import pytest
 from conftest import data_dir, duck
 
 from hirefunnel.jobs import reports as jobs
-from hirefunnel.schema import TRACKING_SCHEMA
 
 
 def test_synthetic_events_properties(spark):
