@@ -1,6 +1,6 @@
 """Size-checked lookup joins.
 
-A lookup side is broadcast only after a bounded probe proves it holds at most
+A lookup side is broadcast only after a count proves it holds at most
 ``max_rows`` rows; beyond that the join stays a shuffle join, which adaptive
 execution can still split on skewed keys.
 """
@@ -14,8 +14,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads at most ``n + 1`` rows per partition."""
-    return df.limit(n + 1).count() <= n
+    """True when ``df`` has at most ``n`` rows.
+
+    A plain count is a distributed aggregate: each task counts its own rows
+    and only the per-task counts meet. A ``limit(n + 1)`` probe would instead
+    pull up to ``n + 1`` rows from every task into one.
+    """
+    return df.count() <= n
 
 
 def join_lookup(
