@@ -4,11 +4,18 @@ State holds one deduplication key per event and one aggregate per bucket.
 There is no event-time watermark: the log carries events days late and a
 few with times a year ahead, and none may be dropped, so bucket state is
 kept for the life of the query. Each micro-batch emits the buckets it
-changed with their running totals; the sink stages those buckets' dates
-and points the warehouse's partitions at them. Writing the same totals twice gives the same table, which
-makes a replayed micro-batch harmless.
+changed with their running totals, and the sink appends just those rows to
+a change table, as that micro-batch's own partition: the cost per
+micro-batch follows the changes, not the size of a day. Every
+``compact_every`` micro-batches the pending changes are folded into the
+date-partitioned warehouse table (staged, then the partitions repointed).
+Readers who need the very latest figures between compactions use
+:func:`current_fact`. Writing the same totals twice gives the same rows,
+which makes a replayed micro-batch harmless.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,7 @@ from hirefunnel.operators.warehouse import attach_company, to_warehouse_layout
 from hirefunnel.schema import (
     BUCKET_KEY,
     CLICK,
+    FACT_COLUMNS,
     CONVERSION,
     DEFAULTED_IDS,
     EVENT_TYPES,
@@ -86,37 +94,134 @@ def bucket_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def upsert_buckets(
-    spark: SparkSession, changed: DataFrame, job: DataFrame, table: str, run_dir: str
-) -> None:
-    """Put changed buckets (running totals) into the warehouse, replacing their previous rows.
+DEFAULT_COMPACT_EVERY = 30
+BATCH_COLUMN = "batch_id"
+
+
+@dataclass
+class FactSink:
+    """Where the streaming fact lands.
 
-    Only the dates the changes touch are rewritten: their stored rows minus
-    the changed buckets, plus the changed buckets, are staged and then
-    replace those dates.
+    ``table`` is the date-partitioned warehouse table. ``changes`` holds each
+    micro-batch's changed buckets (running totals), partitioned by batch id;
+    ``compactions`` records how far the changes were folded into the table.
     """
-    fact = to_warehouse_layout(attach_company(changed.select(*BUCKET_KEY, *FUNNEL_METRICS, "updated_at"), job))
-    fact = fact.persist()
+
+    table: str
+    changes: str
+    compactions: str
+    run_dir: str
+
+
+def fact_sink(table: str, run_dir: str) -> FactSink:
+    return FactSink(table, f"{run_dir}/{table}_changes", f"{run_dir}/{table}_compactions", run_dir)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        # One value per date the micro-batch touched: bounded by the days it spans.
-        days = [r[0] for r in fact.select("dates").distinct().collect()]
-        if not days:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def write_changes(
+    spark: SparkSession, changed: DataFrame, job: DataFrame, sink: FactSink, batch_id: int
+) -> None:
+    """Append one micro-batch's changed buckets, enriched, as the batch's own partition.
+
+    The partition is overwritten if the micro-batch runs again, so a replay
+    after a failure leaves the same rows. The cost is the changed buckets only.
+    """
+    fact = to_warehouse_layout(
+        attach_company(changed.select(*BUCKET_KEY, *FUNNEL_METRICS, "updated_at"), job)
+    ).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BATCH_COLUMN
+    ).parquet(sink.changes)
+
+
+def compacted_upto(spark: SparkSession, sink: FactSink) -> int:
+    """The last micro-batch folded into the warehouse table, or -1."""
+    done = _read_or_none(spark, sink.compactions)
+    if done is None:
+        return -1
+    upto = done.agg(F.max("upto")).first()[0]
+    return -1 if upto is None else upto
+
+
+def latest_changes(
+    spark: SparkSession, sink: FactSink, after: int, upto: int | None = None
+) -> DataFrame | None:
+    """The latest running totals per bucket among micro-batches in ``(after, upto]``."""
+    changes = _read_or_none(spark, sink.changes)
+    if changes is None:
+        return None
+    window = F.col(BATCH_COLUMN) > after
+    if upto is not None:
+        window = window & (F.col(BATCH_COLUMN) <= upto)
+    latest = (
+        changes.where(window)
+        .groupBy(*BUCKET_KEY)
+        .agg(F.max_by(F.struct(*FACT_COLUMNS), BATCH_COLUMN).alias("row"))
+    )
+    return latest.select("row.*")
+
+
+def compact(spark: SparkSession, sink: FactSink, upto: int | None = None) -> None:
+    """Fold pending changes up to micro-batch ``upto`` (all when None) into the warehouse table.
+
+    The dates the changes touch are restaged (their stored rows minus the
+    changed buckets, plus the changed buckets) and the table's partitions
+    are pointed at them; then the compaction is recorded. Running it again
+    after a failure redoes the same dates and gives the same table.
+    """
+    after = compacted_upto(spark, sink)
+    if upto is not None and upto <= after:
+        return
+    changes = _read_or_none(spark, sink.changes)
+    if changes is None:
+        return
+    if upto is None:
+        upto = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None or upto <= after:
             return
-        stored = spark.table(table).where(F.col("dates").isin(days))
-        kept = stored.join(fact.select(*BUCKET_KEY), BUCKET_KEY, "left_anti")
-        staging = new_table_name("stream_staging")
-        location = f"{run_dir}/{staging}"
-        stage_rows(spark, kept.unionByName(fact), staging, location)
-        publish_partitions(spark, table, staging, location, days)
+    pending = latest_changes(spark, sink, after, upto).persist()
+    try:
+        # One value per date the pending changes touch: bounded by the days they span.
+        days = [r[0] for r in pending.select("dates").distinct().collect()]
+        if days:
+            stored = spark.table(sink.table).where(F.col("dates").isin(days))
+            kept = stored.join(pending.select(*BUCKET_KEY), BUCKET_KEY, "left_anti")
+            staging = new_table_name("fact_compaction")
+            location = f"{sink.run_dir}/{staging}"
+            stage_rows(spark, kept.unionByName(pending), staging, location)
+            publish_partitions(spark, sink.table, staging, location, days)
+        spark.createDataFrame([(upto,)], "upto bigint").write.mode("append").parquet(sink.compactions)
     finally:
-        fact.unpersist()
+        pending.unpersist()
 
 
-def batch_writer(spark: SparkSession, job: DataFrame, table: str, run_dir: str):
-    """The ``foreachBatch`` function that upserts one micro-batch of changed buckets."""
+def current_fact(spark: SparkSession, sink: FactSink) -> DataFrame:
+    """The fact as of the last written micro-batch: the table, with pending changes applied."""
+    base = spark.table(sink.table).select(*FACT_COLUMNS)
+    pending = latest_changes(spark, sink, compacted_upto(spark, sink))
+    if pending is None:
+        return base
+    kept = base.join(pending.select(*BUCKET_KEY), BUCKET_KEY, "left_anti")
+    return kept.unionByName(pending).select(*FACT_COLUMNS)
+
+
+def batch_writer(
+    spark: SparkSession, job: DataFrame, sink: FactSink, compact_every: int = DEFAULT_COMPACT_EVERY
+):
+    """The ``foreachBatch`` function: append changes, and compact every ``compact_every`` batches."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, changed, job, table, run_dir)
+        write_changes(spark, changed, job, sink, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, sink, batch_id)
 
     return write
 
@@ -125,23 +230,23 @@ def start_hourly_fact_stream(
     spark: SparkSession,
     landing: str,
     job: DataFrame,
-    table: str,
-    run_dir: str,
+    sink: FactSink,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     max_files_per_trigger: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
     writer=None,
 ):
-    """Start the streaming fact: log files under ``landing`` into the warehouse ``table``.
+    """Start the streaming fact: log files under ``landing`` into the warehouse of ``sink``.
 
     ``writer`` replaces the default micro-batch writer, e.g. to wrap it.
     """
     use_rocksdb_state(spark)
-    create_partitioned_table(spark, table, f"{run_dir}/{table}")
+    create_partitioned_table(spark, sink.table, f"{sink.run_dir}/{sink.table}")
     totals = bucket_totals(counted_event_stream(read_log_stream(spark, landing, max_files_per_trigger)))
     return (
         totals.writeStream.outputMode("update")
-        .foreachBatch(writer or batch_writer(spark, job, table, run_dir))
+        .foreachBatch(writer or batch_writer(spark, job, sink, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()
