@@ -67,3 +67,25 @@ def test_event_time_parse_accepts_only_the_log_forms(spark):
     got = {r["ts"]: r["t"] for r in df.select("ts", parse_event_time("ts").alias("t")).collect()}
     assert got.pop(None) is None
     assert got == cases
+
+
+def test_declared_schema_read_rejects_other_types(spark):
+    import tempfile
+
+    import pytest
+
+    from hirefunnel.sources.tables import SchemaMismatch, read_declared
+
+    where = tempfile.mkdtemp(prefix="schema-") + "/log"
+    # A made-up log whose bid column was stored as text.
+    spark.createDataFrame(
+        [("c1", "1", 5, "click", 3, 7, 9, "2026-05-04 10:00:00")],
+        "create_time string, bid string, campaign_id bigint, custom_track string, group_id bigint,"
+        " job_id bigint, publisher_id bigint, ts string",
+    ).write.parquet(where)
+    with pytest.raises(SchemaMismatch, match="bid"):
+        read_declared(spark, where, TRACKING_SCHEMA)
+    missing = tempfile.mkdtemp(prefix="schema-") + "/log"
+    spark.createDataFrame([("c1",)], "create_time string").write.parquet(missing)
+    with pytest.raises(SchemaMismatch, match="missing"):
+        read_declared(spark, missing, TRACKING_SCHEMA)
