@@ -131,7 +131,8 @@ def counted_events(
     ``since`` (inclusive time) and ``from_date``/``to_date`` (inclusive
     dates) restrict events by ``event_time``. Each adds a comparison on the
     stored text first, which Parquet can prune on: a parsable time on or
-    after a day always starts with a date text at or after that day's.
+    after a day always starts with a date text at or after that day's, and a
+    time on or before a day sorts below the next day's date text.
     """
     types = list(types)
     rows = tracking.where(F.col("custom_track").isin(*types))
@@ -139,6 +140,9 @@ def counted_events(
         rows = rows.where(F.col("ts") >= _day_text(since))
     if from_date is not None:
         rows = rows.where(F.col("ts") >= _day_text(from_date))
+    if to_date is not None:
+        next_day = F.date_format(F.date_add(F.lit(to_date).cast("date"), 1), "yyyy-MM-dd")
+        rows = rows.where(F.col("ts") < next_day)
     if not keep_jobless:
         rows = rows.where(F.col("job_id").isNotNull())
     rows = rows.select(
@@ -158,13 +162,14 @@ def counted_events(
     if to_date is not None:
         rows = rows.where(F.to_date("event_time") <= F.lit(to_date).cast("date"))
     one = rows.dropDuplicates(["create_time"])
+    zero = F.lit(0).cast("bigint")
     custom_track = _type_name(F.col("type_code"))
-    ids = ["job_id", *DEFAULTED_IDS] if keep_jobless else DEFAULTED_IDS
+    job_id = F.coalesce("job_id", zero) if keep_jobless else F.col("job_id")
     return one.select(
         "create_time",
         "event_time",
-        "job_id" if "job_id" not in ids else F.coalesce("job_id", F.lit(0).cast("bigint")).alias("job_id"),
+        job_id.alias("job_id"),
         custom_track.alias("custom_track"),
         default_bid(custom_track, F.col("bid")).alias("bid"),
-        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("campaign_id", "group_id", "publisher_id")],
+        *[F.coalesce(c, zero).alias(c) for c in ("campaign_id", "group_id", "publisher_id")],
     )
