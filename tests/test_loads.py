@@ -162,3 +162,36 @@ def test_cycles_rebuild_only_changed_dates(spark):
     assert normalized(tuple(r) for r in read_table(spark, "wh_cycles").collect()) == normalized(
         tuple(r) for r in expected.collect()
     )
+
+
+def test_cycle_scenarios_late_click_and_one_event_per_cycle(spark):
+    from hirefunnel.schema import FACT_SCHEMA, JOB_SCHEMA, TRACKING_SCHEMA
+    from hirefunnel.sources.warehouse import read_table
+
+    job = spark.createDataFrame([(1, 500, 999, 99, "a", None)], JOB_SCHEMA)
+
+    def ev(n, ts, track="click", bid=1):
+        return (f"id-{n}", bid, 10, track, 100, 1, 7, ts)
+
+    def fresh(name):
+        run = tempfile.mkdtemp(prefix=name)
+        incremental.seed_warehouse(spark, spark.createDataFrame([], FACT_SCHEMA), name, f"{run}/wh")
+        return run, incremental.new_mark_table(spark, run)
+
+    # A click arriving after a full load, inside an hour already loaded, is counted.
+    run, marks = fresh("wh_late")
+    log = [ev(1, "2024-01-01 10:00:00"), ev(2, "2024-01-01 10:10:00", bid=None), ev(5, "2024-01-01 11:00:00", "unqualified")]
+    incremental.run_cycle(spark, spark.createDataFrame(log, TRACKING_SCHEMA), job, "wh_late", marks, run)
+    log.append(ev(13, "2024-01-01 10:30:00"))
+    incremental.run_cycle(spark, spark.createDataFrame(log, TRACKING_SCHEMA), job, "wh_late", marks, run)
+    hour10 = read_table(spark, "wh_late").where("hours = 10").collect()
+    assert len(hour10) == 1 and hour10[0]["clicks"] == 3 and hour10[0]["spend_hour"] == 2
+
+    # Three unqualified events of one entity, one per cycle, give one row counting three.
+    run, marks = fresh("wh_split")
+    log = []
+    for n, ts in enumerate(["2024-01-01 11:00:00", "2024-01-01 11:20:00", "2024-01-01 11:40:00"]):
+        log.append(ev(20 + n, ts, "unqualified"))
+        incremental.run_cycle(spark, spark.createDataFrame(log, TRACKING_SCHEMA), job, "wh_split", marks, run)
+    rows = read_table(spark, "wh_split").collect()
+    assert len(rows) == 1 and rows[0]["disqualified_application"] == 3
