@@ -185,7 +185,7 @@ class CyclePlan:
     target_mark: dt.datetime
     has_new_data: bool
     owned_from: dt.date
-    log_rows: int
+    log_rows: int  # rows on or after the first owned date
     fingerprints: list
     dirty: list | None
 
@@ -200,27 +200,35 @@ def plan_cycle(
 ) -> CyclePlan:
     """Compare the log with the last committed cycle (or the warehouse when there is none).
 
-    One aggregate over the log gives its per-date fingerprints, hence its
-    latest event time and row count. The first cycle takes the warehouse's
-    latest ``updated_at`` as its mark and owns dates from
-    ``date(mark - lookback)`` on. Later cycles keep that date, so an event
+    One aggregate over the log rows on or after the first owned date gives
+    their per-date fingerprints, hence the latest event time. The first
+    cycle takes the warehouse's latest ``updated_at`` as its mark and owns
+    dates from ``date(mark - lookback)`` on. Later cycles keep that date, so an event
     arriving days late still lands in an owned date, and rebuild only the
     owned dates whose fingerprint changed. A cycle has new data when the
     log's latest event time passed the stored mark or an owned date changed
     (its events may all be older, or a skewed future time may hold the mark).
-    A NULL source mark is never new data.
+    A NULL source mark with no changed date is never new data.
     """
-    by_date = log_fingerprint(tracking).collect()
-    times = [r["latest"] for r in by_date if r["latest"] is not None]
-    src = max(times) if times else None
-    rows = sum(r["rows"] for r in by_date)
     state = stored_mark(spark, mark_table, name)
     if state is None:
         target = warehouse_mark(spark, table)
         owned_from = first_owned_date(target, lookback)
-        dirty = None
     else:
         target, owned_from = state["mark"], state["owned_from"]
+    # Only rows dated on or after the first owned date matter; their stored text sorts at
+    # or after that date's text, so the scan can skip the rest.
+    owned_rows = tracking.where(F.col("ts") >= F.lit(owned_from.isoformat()))
+    by_date = log_fingerprint(owned_rows).collect()
+    times = [r["latest"] for r in by_date if r["latest"] is not None]
+    if times:
+        src = max(times)
+    else:
+        src = tracking.agg(F.max(parse_event_time("ts"))).first()[0]
+    rows = sum(r["rows"] for r in by_date)
+    if state is None:
+        dirty = None
+    else:
         before = stored_fingerprints(spark, mark_table, name, state["cycle"])
         now = {
             r["dates"]: (r["rows"], r["digest"])
@@ -228,7 +236,7 @@ def plan_cycle(
             if r["dates"] is not None and r["dates"] >= owned_from
         }
         dirty = sorted(d for d in set(before) | set(now) if before.get(d) != now.get(d))
-    has_new = src is not None and (src > target or bool(dirty))
+    has_new = bool(dirty) or (src is not None and src > target)
     fingerprints = [
         (r["dates"], r["rows"], r["digest"])
         for r in by_date
@@ -239,7 +247,7 @@ def plan_cycle(
 
 def commit_cycle(spark: SparkSession, mark_table: str, plan: CyclePlan, name: str = LOAD_NAME) -> None:
     """Store the cycle's mark and fingerprints; only after its rows were published."""
-    mark = max(plan.source_mark, plan.target_mark)
+    mark = plan.target_mark if plan.source_mark is None else max(plan.source_mark, plan.target_mark)
     store_mark(
         spark, mark_table, name, mark, plan.owned_from, plan.log_rows, plan.fingerprints
     )
