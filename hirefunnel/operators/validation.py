@@ -43,9 +43,10 @@ def expand_copies(df: DataFrame, count: str, index: str = "copy") -> DataFrame:
     )
     big = df.where(n > EXPAND_CHUNK)
     last_chunk = F.floor((n - 1) / F.lit(EXPAND_CHUNK)).cast("bigint")
+    spread_over = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = big.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk))
-    ).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    ).repartition(spread_over)
     start = F.col("_chunk") * EXPAND_CHUNK
     end = F.least(start + EXPAND_CHUNK, n) - 1
     spread = chunks.withColumn(index, F.explode(F.sequence(start, end))).drop("_chunk")
