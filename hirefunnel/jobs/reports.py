@@ -179,6 +179,7 @@ def approx_top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_daily_funnel(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """Daily funnel estimates from a reproducible Bernoulli sample of events."""
     return approx.sampled_daily_funnel(_events(spark, data_dir), fraction, seed)
 
 
