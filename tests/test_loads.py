@@ -140,6 +140,7 @@ def test_cycles_rebuild_only_changed_dates(spark):
     from hirefunnel.schema import FACT_SCHEMA, JOB_SCHEMA, TRACKING_SCHEMA
     from hirefunnel.sources.warehouse import read_table
 
+    # Made-up log rows.
     def ev(n, ts, job, track="click"):
         return (f"ev-{n}", 1, 7, track, 3, job, 5, ts)
 
@@ -170,6 +171,7 @@ def test_cycle_scenarios_late_click_and_one_event_per_cycle(spark):
 
     job = spark.createDataFrame([(1, 500, 999, 99, "a", None)], JOB_SCHEMA)
 
+    # Made-up log rows.
     def ev(n, ts, track="click", bid=1):
         return (f"id-{n}", bid, 10, track, 100, 1, 7, ts)
 

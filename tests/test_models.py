@@ -56,6 +56,7 @@ def test_synthetic_events_independent_of_partitioning(spark):
 def test_value_pool_weights_drive_draws(spark):
     from hirefunnel.operators.synthetic import value_pools
 
+    # Made-up dimension rows: a repeated campaign, a missing campaign, a renamed publisher.
     job = spark.createDataFrame(
         [(1, 1, 10, 7, "a", None), (2, 1, 10, 7, "b", None), (3, 1, 11, None, "c", None)],
         "id bigint, company_id bigint, group_id bigint, campaign_id bigint, title string, created_at timestamp",

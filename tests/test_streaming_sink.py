@@ -25,6 +25,7 @@ def test_changes_compaction_and_current_view(spark):
     sink = hourly_fact.fact_sink("sink_fact", run)
     create_partitioned_table(spark, sink.table, f"{run}/{sink.table}")
     job = spark.createDataFrame([(1, 100, None, None, "a", None)], JOB_SCHEMA)
+    # Made-up running totals of two micro-batches.
     d1, d2 = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
     t = dt.datetime(2026, 5, 1, 10, 5)
     b0 = [(1, d1, 10, 5, 7, 3, 1.0, 1, 1, None, None, None, t)]
