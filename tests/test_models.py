@@ -136,3 +136,39 @@ def test_model_on_log_no_worse_than_base_rate(spark):
         return -sum(y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)) for y, p in zip(labels, ps)) / len(labels)
 
     assert logloss([r["p_qualified"] for r in scored]) <= logloss([base] * len(labels)) + 0.05
+
+
+def test_forecast_beats_a_flat_mean_on_held_out_hours(spark):
+    from pyspark.sql import functions as F
+
+    from hirefunnel.operators.forecast import forecast_start, hourly_click_forecast
+    from hirefunnel.operators.prepare import counted_events
+    from hirefunnel.sources.tables import read_tracking
+
+    events = counted_events(read_tracking(spark, data_dir("sf0.01")))
+    as_of = dt.datetime(2026, 5, 21, 23, 30)
+    start = forecast_start(as_of)
+    predicted = {
+        r["forecast_hour"]: r["total"]
+        for r in hourly_click_forecast(events, as_of, history_days=7)
+        .groupBy("forecast_hour")
+        .agg(F.sum("expected_clicks").alias("total"))
+        .collect()
+    }
+    clicks = events.where(F.col("custom_track") == "click")
+    actual = {
+        r["h"]: r["n"]
+        for r in clicks.where((F.col("event_time") >= start) & (F.col("event_time") < start + dt.timedelta(days=1)))
+        .groupBy(F.date_trunc("hour", "event_time").alias("h"))
+        .count()
+        .withColumnRenamed("count", "n")
+        .collect()
+    }
+    history = clicks.where(
+        (F.col("event_time") >= start - dt.timedelta(days=7)) & (F.col("event_time") < start)
+    ).count()
+    flat = history / (7 * 24)
+    hours = [start + dt.timedelta(hours=i) for i in range(24)]
+    seasonal_error = sum(abs(predicted.get(h, 0.0) - actual.get(h, 0)) for h in hours)
+    flat_error = sum(abs(flat - actual.get(h, 0)) for h in hours)
+    assert seasonal_error < flat_error
