@@ -256,15 +256,57 @@ def start_hourly_fact_stream(
 def watermarked_totals(stream: DataFrame, allowance: str, skew: str = "5 minutes") -> DataFrame:
     """Bucket totals that drop events arriving after their hour's watermark has passed.
 
-    The watermark trails the latest event time by ``allowance``; state for
-    older hours is released. An event whose time is later than its own
-    arrival (the time inside its version-1 UUID) by more than ``skew`` has a
-    broken clock and is left out, so it cannot push the watermark ahead and
-    make every honest event look late.
+    The watermark trails the latest event time by ``allowance``. Buckets are
+    grouped on the one-hour event-time window itself, so Spark drops an
+    event whose hour already closed and releases that hour's state; replays
+    are dropped against keys seen within the watermark. An event whose time
+    is later than its own arrival (the time inside its version-1 UUID) by
+    more than ``skew`` has a broken clock and is left out, so it cannot push
+    the watermark ahead and make every honest event look late.
     """
     from hirefunnel.functions import uuid_v1_time
 
-    events = counted_event_stream(stream)
+    rows = stream.where(
+        F.col("custom_track").isin(*EVENT_TYPES) & F.col("job_id").isNotNull()
+    ).withColumn("event_time", parse_event_time("ts"))
     arrival = uuid_v1_time("create_time")
     honest = arrival.isNull() | (F.col("event_time") <= arrival + F.expr(f"INTERVAL {skew}"))
-    return bucket_totals(events.where(honest).withWatermark("event_time", allowance))
+    rows = (
+        rows.where(F.col("event_time").isNotNull() & honest)
+        .withWatermark("event_time", allowance)
+        .dropDuplicatesWithinWatermark(["create_time"])
+    )
+    events = rows.select(
+        "event_time",
+        "job_id",
+        "custom_track",
+        default_bid(F.col("custom_track"), F.col("bid")).alias("bid"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in DEFAULTED_IDS],
+    )
+    click_bid = F.when(_is(CLICK), F.col("bid"))
+    hourly = events.groupBy(
+        F.window("event_time", "1 hour").alias("hour_window"),
+        "job_id",
+        "publisher_id",
+        "campaign_id",
+        "group_id",
+    ).agg(
+        F.avg(click_bid).alias("bid_set"),
+        F.sum(F.when(_is(CLICK), 1)).alias("clicks"),
+        F.sum(click_bid).alias("spend_hour"),
+        F.sum(F.when(_is(CONVERSION), 1)).alias("conversions"),
+        F.sum(F.when(_is(QUALIFIED), 1)).alias("qualified"),
+        F.sum(F.when(_is(UNQUALIFIED), 1)).alias("unqualified"),
+        F.max("event_time").alias("updated_at"),
+    )
+    start = F.col("hour_window.start")
+    return hourly.select(
+        "job_id",
+        F.to_date(start).alias("dates"),
+        F.hour(start).alias("hours"),
+        "publisher_id",
+        "campaign_id",
+        "group_id",
+        *FUNNEL_METRICS,
+        "updated_at",
+    )
