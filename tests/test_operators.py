@@ -89,3 +89,35 @@ def test_declared_schema_read_rejects_other_types(spark):
     spark.createDataFrame([("c1",)], "create_time string").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="missing"):
         read_declared(spark, missing, TRACKING_SCHEMA)
+
+
+def test_any_data_source_by_name_round_trips(spark):
+    import tempfile
+
+    from hirefunnel.sources.tables import read_declared, write_rows
+
+    # A made-up log row written and read back through the JSON source.
+    rows = [("c1", 1, 5, "click", 3, 7, 9, "2026-05-04 10:00:00"), ("c2", None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, TRACKING_SCHEMA)
+    where = tempfile.mkdtemp(prefix="json-") + "/log"
+    write_rows(df, "json", "errorifexists", where)
+    back = read_declared(spark, where, TRACKING_SCHEMA, fmt="json")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_streaming_state_provider_is_kept_when_chosen(spark):
+    from hirefunnel.streaming.hourly_fact import ROCKSDB_PROVIDER, STATE_STORE_KEY, use_rocksdb_state
+
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    try:
+        spark.conf.set(STATE_STORE_KEY, "org.example.ChosenProvider")
+        use_rocksdb_state(spark)
+        assert spark.conf.get(STATE_STORE_KEY) == "org.example.ChosenProvider"
+        spark.conf.unset(STATE_STORE_KEY)
+        use_rocksdb_state(spark)
+        assert spark.conf.get(STATE_STORE_KEY) == ROCKSDB_PROVIDER
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
