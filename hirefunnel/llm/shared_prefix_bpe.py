@@ -17,6 +17,7 @@ import hashlib
 import json
 from functools import lru_cache
 
+import numpy as np
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from hirefunnel.llm.word_pieces import byte_characters
 
 # The split pattern of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 150_000
+CACHE_WORDS = 400_000  # about 100 MB a worker; each is encoded once as long as it stays
 CACHE_PAIRS = 1_000_000
 ENCODED = "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -174,7 +175,7 @@ def encode_documents(docs: DataFrame, tokenizer: dict, id_col="doc_id", text_col
         encoder = worker_encoder(shared)
         split = regex.compile(PATTERN).findall
         marks = regex.compile("(" + "|".join(map(regex.escape, sorted(encoder.special, key=len, reverse=True))) + ")") if encoder.special else None
-        known = {text: ([i], str(i), encoder.bytes[i]) for text, i in encoder.special.items()}
+        known = {text: (1, str(i), encoder.bytes[i]) for text, i in encoder.special.items()}
 
         def pieces(text: str) -> list[str]:
             if marks is None or not marks.search(text):
@@ -188,14 +189,15 @@ def encode_documents(docs: DataFrame, tokenizer: dict, id_col="doc_id", text_col
             split_texts = [pieces(text or "") for text in rows["text"]]
             new = {w.encode("utf-8", "replace"): w for w in set().union(*split_texts).difference(known)}
             for data, ids in encoder.encode_words(list(new)).items():
-                known[new[data]] = ids, ",".join(map(str, ids)), b"".join(map(encoder.bytes.__getitem__, ids))
+                known[new[data]] = len(ids), ",".join(map(str, ids)), b"".join(map(encoder.bytes.__getitem__, ids))
             out = {"doc_id": rows["doc_id"], "ids": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             for words in split_texts:
                 found = [known[w] for w in words]
                 decoded = b"".join([f[2] for f in found]).decode("utf-8", "replace")
-                out["ids"].append([i for f in found for i in f[0]] if with_ids else None)
-                out["n_tokens"].append(sum(len(f[0]) for f in found))
-                out["ids_sha256"].append(hashlib.sha256(",".join([f[1] for f in found]).encode()).hexdigest())
+                ids = ",".join([f[1] for f in found])
+                out["ids"].append(np.fromstring(ids, np.int32, sep=",") if with_ids else None)
+                out["n_tokens"].append(sum([f[0] for f in found]))
+                out["ids_sha256"].append(hashlib.sha256(ids.encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
             return out
 
