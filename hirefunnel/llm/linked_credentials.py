@@ -25,8 +25,8 @@ VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 # kind, pattern, and the group that must have at least so many characters
 KINDS = [
     ("assign", rf"((?i:password|passwd|secret|token|api_?key)){VALUE}([A-Za-z0-9+/_.=-]+)", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("account", rf"(?i:access_?key_?id|client_?id|account|user(?:name)?|login){VALUE}([A-Za-z0-9@._+-]+)", 1, 4),
     ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{32})(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]+", 0, 32),
     ("endpoint", r"(?i:https?|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s\x22'<>]+", 0, 10),
