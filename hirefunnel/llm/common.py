@@ -12,6 +12,7 @@ from hirefunnel.sources.session import shared_root
 # Documents handed to Python at once. Texts can be megabytes long, so Spark's
 # default of 10,000 rows a batch could exceed a worker's memory.
 TEXT_BATCH_ROWS = 500
+PARTITION_ROWS = 100_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -28,6 +29,16 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """A durable copy in as many partitions as its rows need.
+
+    For the small tables that iterations pass on: in one partition they join and
+    group without a shuffle, and they don't leave hundreds of tiny files a step.
+    """
+    kept = durable(df)
+    return kept.coalesce(kept.count() // PARTITION_ROWS + 1)
+
+
 def map_batches(df: DataFrame, start: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
     """Apply a Python function to each Arrow batch, as columns of Python values by name.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.llm.common import durable
+from hirefunnel.llm.common import compact
 
 
 def star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -30,11 +30,11 @@ def connected(edges: DataFrame) -> DataFrame:
     kinds of stars halves the distances to the smallest nodes until every node
     hangs on its component's smallest.
     """
-    edges = durable(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = compact(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     digest = lambda df: df.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
     before = digest(edges)
     while True:
-        edges = durable(star(star(edges, larger=True), larger=False))
+        edges = compact(star(star(edges, larger=True), larger=False))
         after = digest(edges)
         if after == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

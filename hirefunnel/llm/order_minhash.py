@@ -9,7 +9,7 @@ leaves: shingles in common, in order, over all shingles of both, at least
 ``SIMILARITY``.
 
 Exact copies are one text from the start. Texts with an equal sketch are never
-all paired: each is aligned with one leader, links are closed into classes, and
+all paired: each is aligned with a few leaders, links are closed into classes, and
 the classes that still share a sketch meet under new leaders until a sweep
 finds no further link. Nothing is capped, and no group is gathered in one task.
 
@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.llm.common import durable, map_batches
+from hirefunnel.llm.common import compact, durable, map_batches
 from hirefunnel.llm.components import connected
 from hirefunnel.operators.joins import join_lookup
 from hirefunnel.sources.session import new_run_dir
@@ -36,6 +36,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKED = 4
+LEADERS = 3  # texts of each sketch that the others are aligned with in a sweep
+ORDERED_VALUES = 500_000  # numbers held at once while a long text is sketched
 NOT_WORDS = re.compile(r"[\W_]+")
 FACTORS = np.random.default_rng(6).integers(1, 2**63, SKETCHES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well-spread bits
@@ -67,25 +69,26 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
     if len(sequence) < PICKED:
         return []
     labelled = sequence
-    order = np.argsort(sequence, kind="stable")
-    ranked = sequence[order]
-    repeats = ranked[1:] == ranked[:-1]
-    if repeats.any():
-        first = np.maximum.accumulate(np.where(np.r_[True, ~repeats], np.arange(len(ranked)), 0))
+    ranked = np.sort(sequence)
+    if (ranked[1:] == ranked[:-1]).any():
+        order = np.argsort(sequence, kind="stable")
+        ranked = sequence[order]
+        fresh = np.r_[True, ranked[1:] != ranked[:-1]]
         number = np.empty(len(ranked), np.uint64)
-        number[order] = np.arange(len(ranked)) - first
+        number[order] = np.arange(len(ranked)) - np.maximum.accumulate(np.where(fresh, np.arange(len(ranked)), 0))
         labelled = scramble(sequence + number * MIX)
-    out = []
-    for i, factor in enumerate(FACTORS):
-        values = labelled * factor
+    at_once = max(1, ORDERED_VALUES // len(labelled))
+    picked = []
+    for i in range(0, SKETCHES, at_once):
+        values = labelled * FACTORS[i : i + at_once, None]
         values ^= values >> np.uint64(31)
         values *= MIX
-        picked = np.sort(np.argpartition(values, PICKED - 1)[:PICKED]) if len(values) > PICKED else np.arange(PICKED)
-        key = np.uint64(i)
-        for shingle in sequence[picked]:
-            key = scramble((key + shingle).reshape(1))[0]
-        out.append(int(key.astype(np.int64)))
-    return out
+        picked.append(np.argpartition(values, PICKED - 1, axis=1)[:, :PICKED])
+    in_order = sequence[np.sort(np.concatenate(picked), axis=1)]
+    keys = np.arange(SKETCHES, dtype=np.uint64)
+    for column in in_order.T:
+        keys = scramble(keys + column)
+    return keys.astype(np.int64).tolist()
 
 
 def sketch_documents(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
@@ -151,45 +154,62 @@ def similarity(a: bytes, b: bytes, wanted: float = SIMILARITY) -> float:
 
 
 def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of text keys whose texts are similar enough."""
+    """The classes ``a`` and ``b`` of each pair whose texts are similar enough."""
     words = lambda side: texts.select(F.col("text_key").alias(side), F.col("words").alias(f"words_{side}"))
     both = pairs.join(words("a"), "a").join(words("b"), "b")
 
     def per_batch(rows: dict) -> dict:
-        hits = [(a, b) for a, b, x, y in zip(rows["a"], rows["b"], rows["words_a"], rows["words_b"]) if similarity(x, y) >= SIMILARITY]
+        every = zip(rows["class_a"], rows["class_b"], rows["words_a"], rows["words_b"])
+        hits = [(a, b) for a, b, x, y in every if similarity(x, y) >= SIMILARITY]
         return {"a": [h[0] for h in hits], "b": [h[1] for h in hits]}
 
     return map_batches(both, lambda: per_batch, "a binary, b binary")
 
 
-def link_similar(sketched: DataFrame) -> DataFrame | None:
-    """``text_key`` and ``class_key`` of texts that are similar to another text; None if no two are."""
+def link_similar(sketched: DataFrame) -> DataFrame:
+    """``text_key`` and ``class_key`` of the texts that share a sketch with another text."""
     sketches = sketched.groupBy("text_key").agg(F.any_value("sketches").alias("sketches"))
     sketches = sketches.select("text_key", F.explode("sketches").alias("sketch"))
     shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
-    members = durable(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
-    texts = durable(
-        join_lookup(sketched.select("text_key", "words"), members.select("text_key").distinct(), "text_key", how="inner")
-        .groupBy("text_key")
-        .agg(F.any_value("words").alias("words"))
-    )
-    classes, sweep = None, 0
+    members = compact(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
+    keys = members.select("text_key").distinct()
+    texts = compact(join_lookup(sketched.select("text_key", "words"), keys, "text_key", how="inner").groupBy("text_key").agg(F.any_value("words").alias("words")))
+    classes = texts.select("text_key", F.col("text_key").alias("class_key"))
+    sweep = 0
     while True:
-        order = F.struct(F.xxhash64(F.lit(sweep), "class_key"), "class_key", "text_key")
-        leaders = members.groupBy("sketch").agg(F.min(order).alias("leader"), F.min("class_key").alias("low"), F.max("class_key").alias("high"))
-        leaders = leaders.where("low < high").select("sketch", F.col("leader.text_key").alias("b"), F.col("leader.class_key").alias("leader_class"))
-        pairs = members.join(leaders, "sketch").where("class_key <> leader_class").select(F.col("text_key").alias("a"), "b", "class_key", "leader_class").distinct()
-        pairs = durable(pairs)
-        links = durable(aligned(pairs.select("a", "b"), texts).join(pairs, ["a", "b"]).select(F.col("class_key").alias("a"), F.col("leader_class").alias("b")).distinct())
+        pairs = class_pairs(members, sweep)
+        links = compact(aligned(pairs, texts).distinct())
         if links.isEmpty():
             return classes
         merged = connected(links).select(F.col("node").alias("class_key"), "root")
         relabel = lambda df: join_lookup(df, merged, "class_key").withColumn("class_key", F.coalesce("root", "class_key")).drop("root")
-        members = durable(relabel(members))
-        classes = members.select("text_key", "class_key").distinct()
+        classes = compact(relabel(classes))
+        members = relabel(members)
+        apart = members.groupBy("sketch").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low < high").select("sketch")
+        members = compact(members.join(apart, "sketch", "left_semi"))
         sweep += 1
 
 
+def class_pairs(members: DataFrame, sweep: int) -> DataFrame:
+    """Texts ``a`` and ``b`` of different classes to align in this sweep, with their classes.
+
+    Of every sketch, each class sends one text to meet the sketch's leaders, so
+    a class grown large costs no more than a single text.
+    """
+    chance = lambda i, *keys: F.xxhash64(F.lit(sweep * LEADERS + i), *keys)
+    one = F.min(F.struct(chance(0, "text_key").alias("chance"), "text_key"))["text_key"]
+    sent = members.groupBy("sketch", "class_key").agg(one.alias("text_key"))
+    leaders = sent.groupBy("sketch").agg(
+        F.array_distinct(F.array(*[F.min(F.struct(chance(i, "class_key").alias("chance"), "class_key", "text_key")).dropFields("chance") for i in range(LEADERS)])).alias("leaders")
+    )
+    met = sent.join(leaders, "sketch").select("text_key", "class_key", F.explode("leaders").alias("leader"))
+    met = met.where(F.col("class_key") != F.col("leader.class_key"))
+    first = F.col("text_key") < F.col("leader.text_key")
+    own, other = F.struct("text_key", "class_key"), F.struct("leader.text_key", "leader.class_key")
+    both = met.select(F.when(first, own).otherwise(other).alias("x"), F.when(first, other).otherwise(own).alias("y")).distinct()
+    return both.select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"), F.col("x.class_key").alias("class_a"), F.col("y.class_key").alias("class_b"))
+
+
 def classify_texts(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """``doc_id``, ``digest`` and ``class_key`` of every document with a text."""
     spark: SparkSession = docs.sparkSession
@@ -198,8 +218,6 @@ def classify_texts(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFra
     sketched = spark.read.schema(SKETCHED).parquet(folder)
     classes = link_similar(sketched)
     named = sketched.select("doc_id", "digest", "text_key")
-    if classes is None:
-        return named.withColumnRenamed("text_key", "class_key")
     return join_lookup(named, classes, "text_key").select("doc_id", "digest", F.coalesce("class_key", "text_key").alias("class_key"))
 
 
