@@ -93,7 +93,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
 
     def tile(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if own.empty or others.empty:
-            return pd.DataFrame({"query_id": [], "block": [], "ids": [], "distances": []})
+            return pd.DataFrame(columns=["query_id", "block", "ids", "distances"], dtype=object)
         found = nearest_in_tile(
             own["id"].to_numpy(), np.stack(own["vector"]).astype(np.float64), others["id"].to_numpy(), np.stack(others["vector"]).astype(np.float64), k
         )
