@@ -92,25 +92,47 @@ def _spec(d: dt.date) -> str:
     return f"PARTITION ({PARTITION_COLUMN} = DATE'{d}')"
 
 
+def partition_location(spark: SparkSession, table: str, d: dt.date) -> str:
+    """Where the files of one date partition lie."""
+    rows = spark.sql(f"DESCRIBE EXTENDED {table} {_spec(d)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def publish_partitions(
     spark: SparkSession, table: str, staging: str, staging_location: str, owned: list
 ) -> None:
     """Make the staged dates the table's, and drop the ``owned`` dates the staging lacks.
 
-    Publishing is two catalog statements and copies no data: the table's
-    partitions for the staged dates are pointed at the staged files. The old
-    files are left where they are.
+    Publishing copies no data: the table's partitions for the staged dates are
+    pointed at the staged files, each in one catalog statement, so a date always
+    has its old rows or its new ones. Dates left without rows go last. If a
+    statement fails, the dates moved so far are pointed back to their old files,
+    which are left where they are.
     """
     staged = sorted(set(partition_dates(spark, staging)))
     present = set(partition_dates(spark, table))
-    gone = sorted((set(owned) | set(staged)) & present)
-    if gone:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(d) for d in gone))
-    if staged:
-        adds = " ".join(
-            f"{_spec(d)} LOCATION '{staging_location}/{PARTITION_COLUMN}={d}'" for d in staged
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {adds}")
+    new = [d for d in staged if d not in present]
+    emptied = sorted((set(owned) & present) - set(staged))
+    place = lambda d: f"{staging_location}/{PARTITION_COLUMN}={d}"
+    moved = []
+    try:
+        for d in staged:
+            if d in present:
+                before = partition_location(spark, table, d)
+                spark.sql(f"ALTER TABLE {table} {_spec(d)} SET LOCATION '{place(d)}'")
+                moved.append((d, before))
+        if new:
+            adds = " ".join(f"{_spec(d)} LOCATION '{place(d)}'" for d in new)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {adds}")
+        if emptied:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(d) for d in emptied))
+    except Exception:
+        for d, before in moved:
+            spark.sql(f"ALTER TABLE {table} {_spec(d)} SET LOCATION '{before}'")
+        if new:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(_spec(d) for d in new))
+        spark.catalog.refreshTable(table)
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     spark.catalog.refreshTable(table)
 
