@@ -11,7 +11,7 @@ from hirefunnel.operators.validation import classify_rows
 from hirefunnel.plans import backfill, incremental
 from hirefunnel.schema import DEFAULTED_IDS, FACT_COLUMNS, TRACKING_COLUMNS
 from hirefunnel.sources import log_store, scans
-from hirefunnel.sources.session import new_run_dir, new_table_name, use_utc
+from hirefunnel.sources.session import given_utc, new_run_dir, new_table_name, use_utc
 from hirefunnel.sources.tables import read_fact_history, read_job, read_tracking
 from hirefunnel.sources.warehouse import read_table
 
@@ -32,7 +32,7 @@ def incremental_delta(
     """The hourly fact over the events at or after ``mark`` only."""
     use_utc(spark)
     tracking, job = read_tracking(spark, data_dir), read_job(spark, data_dir)
-    return incremental.delta_fact(tracking, job, dt.datetime.fromisoformat(mark))
+    return incremental.delta_fact(tracking, job, mark)
 
 
 def incremental_refresh(
@@ -48,7 +48,7 @@ def incremental_refresh(
         read_job(spark, data_dir),
         table,
         run_dir,
-        dt.datetime.fromisoformat(mark) if mark else None,
+        given_utc(mark) if mark else None,
         dt.timedelta(days=lookback_days),
         marks,
     )
@@ -133,25 +133,16 @@ def log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort every log row into a clean event table or a quarantine; return each row's verdict.
 
-    The clean table holds the accepted rows as counted events; the
-    quarantine holds rejected rows as stored, with their reason.
+    One pass writes both, as two partitions of one table: accepted rows as
+    counted events, rejected rows as stored, with their reason.
     """
     use_utc(spark)
-    run_dir = new_run_dir(spark, "ingest")
-    judged = classify_rows(read_tracking(spark, data_dir))
-    quarantine = f"{run_dir}/quarantine"
-    clean = f"{run_dir}/clean_events"
-    judged.where(F.col("reason").isNotNull()).write.parquet(quarantine)
-    accepted = judged.where(F.col("reason").isNull())
-    accepted.select(
-        "create_time",
-        parse_event_time("ts").alias("event_time"),
-        "job_id",
-        "custom_track",
-        default_bid(F.col("custom_track"), F.col("bid")).alias("bid"),
-        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in DEFAULTED_IDS],
-        "uuid_ok",
-    ).write.parquet(clean)
-    q = spark.read.parquet(quarantine).select("create_time", "reason", "uuid_ok")
-    c = spark.read.parquet(clean).select("create_time", F.lit(None).cast("string").alias("reason"), "uuid_ok")
-    return q.unionByName(c)
+    out = f"{new_run_dir(spark, 'ingest')}/events"
+    accepted = F.col("reason").isNull()
+    cleaned = {c: F.when(accepted, F.coalesce(c, F.lit(0).cast("bigint"))).otherwise(F.col(c)) for c in DEFAULTED_IDS}
+    cleaned["bid"] = F.when(accepted, default_bid(F.col("custom_track"), F.col("bid"))).otherwise(F.col("bid"))
+    judged = classify_rows(read_tracking(spark, data_dir)).withColumns(
+        cleaned | {"event_time": parse_event_time("ts"), "accepted": accepted}
+    )
+    judged.write.partitionBy("accepted").parquet(out)
+    return spark.read.parquet(out).select("create_time", "reason", "uuid_ok")

@@ -26,7 +26,7 @@ from hirefunnel.operators.marks import target_mark
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.operators.warehouse import hourly_fact
 from hirefunnel.schema import FACT_COLUMNS, TRACKING_COLUMNS
-from hirefunnel.sources.session import new_table_name
+from hirefunnel.sources.session import collected_utc, given_utc, new_table_name
 from hirefunnel.sources.warehouse import (
     create_mark_table,
     create_partitioned_table,
@@ -79,27 +79,29 @@ def refresh_rows(
 def log_fingerprint(tracking: DataFrame) -> DataFrame:
     """One row per event date (NULL for unparsable times): latest time, rows and a content digest.
 
-    The digest sums a 31-bit hash of every whole row, so any added, removed
-    or rewritten row of a date changes the date's fingerprint. It is one
+    The digest combines a 64-bit hash of every whole row bit by bit, which can't
+    overflow; with the row count, any added, removed or rewritten row of a date
+    changes the date's fingerprint. It is one
     narrow aggregate with map-side combining; its output has one row per
     date in the log's span.
     """
     t = parse_event_time("ts")
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in TRACKING_COLUMNS]), F.lit(1 << 31))
+    row_hash = F.xxhash64(*[F.col(c) for c in TRACKING_COLUMNS])
     return tracking.groupBy(F.to_date(t).alias("dates")).agg(
         F.max(t).alias("latest"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum(row_hash).alias("digest"),
+        F.bit_xor(row_hash).alias("digest"),
     )
 
 
 def warehouse_mark(spark: SparkSession, table: str) -> dt.datetime:
     """The warehouse's latest ``updated_at``, or the early default."""
-    return target_mark(spark.table(table)).first()[0]
+    return collected_utc(target_mark(spark.table(table)).first()[0])
 
 
 def first_owned_date(mark: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> dt.date:
-    return (mark - lookback).date()
+    """The UTC date from which a load with this mark owns the warehouse."""
+    return (given_utc(mark) - lookback).date()
 
 
 def stage_dates(
@@ -169,7 +171,7 @@ def incremental_refresh(
     staging, location, rows = stage_dates(spark, tracking, job, run_dir, first)
     replace_dates(spark, table, staging, location, first)
     if mark_table is not None:
-        store_mark(spark, mark_table, LOAD_NAME, source["source_mark"], first, source["rows"])
+        store_mark(spark, mark_table, LOAD_NAME, collected_utc(source["source_mark"]), first, source["rows"])
     return rows
 
 
@@ -215,16 +217,16 @@ def plan_cycle(
         target = warehouse_mark(spark, table)
         owned_from = first_owned_date(target, lookback)
     else:
-        target, owned_from = state["mark"], state["owned_from"]
+        target, owned_from = collected_utc(state["mark"]), state["owned_from"]
     # Only rows dated on or after the first owned date matter; their stored text sorts at
     # or after that date's text, so the scan can skip the rest.
     owned_rows = tracking.where(F.col("ts") >= F.lit(owned_from.isoformat()))
     by_date = log_fingerprint(owned_rows).collect()
-    times = [r["latest"] for r in by_date if r["latest"] is not None]
+    times = [collected_utc(r["latest"]) for r in by_date if r["latest"] is not None]
     if times:
         src = max(times)
     else:
-        src = tracking.agg(F.max(parse_event_time("ts"))).first()[0]
+        src = collected_utc(tracking.agg(F.max(parse_event_time("ts"))).first()[0])
     rows = sum(r["rows"] for r in by_date)
     if state is None:
         dirty = None

@@ -1,5 +1,6 @@
 """Session settings the jobs rely on, and the shared folder they write under."""
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -31,6 +32,17 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def collected_utc(t: dt.datetime | None) -> dt.datetime | None:
+    """A time collected from Spark, which comes in this machine's zone, as the same instant in UTC."""
+    return None if t is None else t.astimezone(dt.timezone.utc)
+
+
+def given_utc(t: dt.datetime | str) -> dt.datetime:
+    """A time given by a caller: UTC unless it names a zone."""
+    t = dt.datetime.fromisoformat(t) if isinstance(t, str) else t
+    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
