@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.operators import approx, marks, quality, reports, synthetic
+from hirefunnel.functions import uuid_v1_time
+from hirefunnel.operators import approx, forecast, marks, model, quality, reports, synthetic
 from hirefunnel.operators.prepare import counted_events
+from hirefunnel.schema import CLICK, EVENT_TYPES, QUALIFIED, UNQUALIFIED
 from hirefunnel.sources.session import use_utc
 from hirefunnel.sources.tables import read_fact_history, read_job, read_publishers, read_tracking
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, types=EVENT_TYPES) -> DataFrame:
+    """The counted events of ``types``; a filter on the type after their dedup would not reach the scan."""
     use_utc(spark)
-    return counted_events(read_tracking(spark, data_dir))
+    return counted_events(read_tracking(spark, data_dir), types)
 
 
 def daily_job_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +49,12 @@ def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-clicked jobs of each day."""
-    return reports.top_jobs_per_day(_events(spark, data_dir))
+    return reports.top_jobs_per_day(_events(spark, data_dir, [CLICK]))
 
 
 def rolling_7day_job_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job and clicked day: clicks and the seven-day rolling sum."""
-    return reports.rolling_7day_job_clicks(_events(spark, data_dir))
+    return reports.rolling_7day_job_clicks(_events(spark, data_dir, [CLICK]))
 
 
 def funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def event_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher hours with clicks far above the publisher's own hourly norm."""
-    return quality.click_spike_detection(_events(spark, data_dir))
+    return quality.click_spike_detection(_events(spark, data_dir, [CLICK]))
 
 
 def fact_duplicate_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,12 +171,12 @@ def approx_distinct_publishers_per_job(spark: SparkSession, data_dir: str) -> Da
 
 def approx_click_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job: approximate median and 95th percentile of hourly clicks."""
-    return approx.approx_click_quantiles(_events(spark, data_dir))
+    return approx.approx_click_quantiles(_events(spark, data_dir, [CLICK]))
 
 
 def approx_top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten publishers with the most clicks."""
-    return approx.approx_top_publishers(_events(spark, data_dir))
+    return approx.approx_top_publishers(_events(spark, data_dir, [CLICK]))
 
 
 def sampled_daily_funnel(
@@ -184,35 +187,26 @@ def sampled_daily_funnel(
 
 
 def hourly_click_forecast(
-    spark: SparkSession, data_dir: str, as_of: str | None = None, history_days: int = 7
+    spark: SparkSession, data_dir: str, as_of: str | None = None, half_life_days: float = 7.0
 ) -> DataFrame:
     """Next-24-hour click forecast per job, made as of the log's latest arrival time by default."""
-    import datetime as dt
-
-    from hirefunnel.functions import uuid_v1_time
-    from hirefunnel.operators.forecast import hourly_click_forecast as forecast
-
     use_utc(spark)
-    tracking = read_tracking(spark, data_dir)
     if as_of is None:
-        when = tracking.agg(F.max(uuid_v1_time("create_time"))).first()[0]
-    else:
-        when = dt.datetime.fromisoformat(as_of)
-    return forecast(counted_events(tracking), when, history_days)
+        latest = F.max(uuid_v1_time("create_time")).cast("string")
+        as_of = read_tracking(spark, data_dir).agg(latest).first()[0]
+    return forecast.hourly_click_forecast(_events(spark, data_dir, [CLICK]), as_of, half_life_days)
 
 
 def qualified_application_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out applications scored with the learned chance of being qualified."""
-    from hirefunnel.operators.model import fit_and_score
-
-    return fit_and_score(_events(spark, data_dir))
+    """Every application with its learned chance of being qualified; a held-out fifth is marked."""
+    return model.fit_and_score(_events(spark, data_dir, [QUALIFIED, UNQUALIFIED]), read_job(spark, data_dir))
 
 
 def publisher_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher: smoothed qualification rate and rank."""
-    return reports.publisher_quality_score(_events(spark, data_dir))
+    return reports.publisher_quality_score(_events(spark, data_dir, [QUALIFIED, UNQUALIFIED]))
 
 
 def campaign_daily_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and day: spend beside its trailing daily average."""
-    return reports.campaign_daily_pacing(_events(spark, data_dir))
+    return reports.campaign_daily_pacing(_events(spark, data_dir, [CLICK]))

@@ -1,52 +1,50 @@
 """Forecasting each job's clicks for the next 24 hours from its hourly history.
 
-The forecast for an hour is the job's mean clicks at that hour of day over
-the trailing ``history_days`` days before the forecast starts: a seasonal
-average that follows the daily cycle and the recent level. It is all one
-aggregate and one join; no job's history is gathered anywhere.
+The forecast for an hour is the job's mean clicks at that hour of day over its
+whole history, a day counting half as much as one ``half_life_days`` later: a
+seasonal average that follows the daily cycle and the recent level, and that
+still knows jobs whose last click is long ago. It is all one aggregate and one
+join; no job's history is gathered anywhere.
 """
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.schema import CLICK
 
 HORIZON_HOURS = 24
+DAY_SECONDS = 86400
 
 
-def forecast_start(as_of: dt.datetime) -> dt.datetime:
-    """The first whole hour after ``as_of``."""
-    return as_of.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+def forecast_start(as_of) -> Column:
+    """The first whole hour after ``as_of``, a UTC time or its text."""
+    return F.date_trunc("hour", F.lit(as_of).cast("timestamp")) + F.expr("INTERVAL 1 HOUR")
 
 
-def hourly_click_forecast(events: DataFrame, as_of: dt.datetime, history_days: int = 7) -> DataFrame:
-    """Per job with clicks in the trailing window: expected clicks in each of the next 24 hours.
+def hourly_click_forecast(events: DataFrame, as_of, half_life_days: float = 7.0) -> DataFrame:
+    """Per job that ever had a click: expected clicks in each of the next 24 hours.
 
-    Hours of day without clicks in the window forecast 0. Events after
-    ``as_of`` (such as times a clock put in the future) are not history.
+    A job's mean covers the days since its first click. Clicks after ``as_of``
+    (such as times a clock put in the future) add nothing, but their jobs are
+    forecast too; hours of day without clicks forecast 0.
     """
     start = forecast_start(as_of)
-    since = start - dt.timedelta(days=history_days)
-    clicks = events.where(
-        (F.col("custom_track") == F.lit(CLICK))
-        & (F.col("event_time") >= F.lit(since))
-        & (F.col("event_time") < F.lit(start))
-        & (F.col("event_time") <= F.lit(as_of))
-    )
-    per_hod = clicks.groupBy("job_id", F.hour("event_time").alias("hod")).agg(
-        (F.count(F.lit(1)) / F.lit(float(history_days))).alias("expected_clicks")
+    days_ago = F.floor((F.unix_timestamp(start) - F.unix_timestamp("event_time")) / DAY_SECONDS)
+    past = F.col("event_time") <= F.lit(as_of).cast("timestamp")
+    fade = lambda days: F.pow(F.lit(0.5), days / F.lit(half_life_days))
+    per_hod = (
+        events.where(F.col("custom_track") == F.lit(CLICK))
+        .groupBy("job_id", F.hour("event_time").alias("hod"))
+        .agg(F.coalesce(F.sum(F.when(past, fade(days_ago))), F.lit(0.0)).alias("weight"), F.max(F.when(past, days_ago)).alias("oldest"))
     )
+    days = F.coalesce(F.col("oldest") + 1, F.lit(1))
+    jobs = per_hod.groupBy("job_id").agg(F.max("oldest").alias("oldest"))
     horizon = (
-        per_hod.select("job_id")
-        .distinct()
+        jobs.select("job_id", ((1 - fade(days)) / (1 - fade(F.lit(1.0)))).alias("all_days"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS - 1))))
-        .withColumn("forecast_hour", F.lit(start) + F.make_dt_interval(hours=F.col("step")))
+        .withColumn("forecast_hour", start + F.make_dt_interval(hours=F.col("step")))
         .withColumn("hod", F.hour("forecast_hour"))
     )
-    return horizon.join(per_hod, ["job_id", "hod"], "left").select(
-        "job_id",
-        "forecast_hour",
-        F.coalesce("expected_clicks", F.lit(0.0)).alias("expected_clicks"),
+    return horizon.join(per_hod.drop("oldest"), ["job_id", "hod"], "left").select(
+        "job_id", "forecast_hour", F.coalesce(F.col("weight") / F.col("all_days"), F.lit(0.0)).alias("expected_clicks")
     )

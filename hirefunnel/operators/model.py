@@ -1,59 +1,64 @@
 """The chance that an application is qualified, learned from where it came from.
 
-Applications (qualified and unqualified events) are described by their job,
-publisher, campaign, group and hour of day. Each is a categorical feature,
-hashed into a fixed-size sparse vector, so the model's size does not grow
-with the number of jobs or publishers. A logistic regression is fitted with
-Spark ML, whose gradient steps aggregate across executors. Events are split
-into training and held-out sets by a hash of ``create_time``, the same split
-on every run.
+Each job, publisher, campaign, group, company and hour of day is described by
+its rate of qualified applications, pulled toward the overall rate where it has
+few. So the model has one weight for each kind, however many jobs there are. One
+half of the training applications gives the rates, the other fits a logistic
+regression on them, so that no application explains itself. The split is by a
+hash of ``create_time``, the same on every run.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
+from hirefunnel.operators.joins import join_lookup
+from hirefunnel.operators.warehouse import attach_company
 from hirefunnel.schema import QUALIFIED, UNQUALIFIED
 
-FEATURES = ["job_id", "publisher_id", "campaign_id", "group_id", "hours"]
-HASH_FEATURES = 1 << 18
+FEATURES = ["job_id", "publisher_id", "campaign_id", "group_id", "company_id", "hours"]
+PRIOR_APPLICATIONS = 20.0
 
 
-def applications(events: DataFrame) -> DataFrame:
+def applications(events: DataFrame, job: DataFrame) -> DataFrame:
     """Qualified and unqualified events with their features and a 0/1 label."""
-    apps = events.where(F.col("custom_track").isin(QUALIFIED, UNQUALIFIED))
-    return apps.select(
+    apps = events.where(F.col("custom_track").isin(QUALIFIED, UNQUALIFIED)).select(
         "create_time",
-        *[F.col(c).cast("string").alias(c) for c in FEATURES[:-1]],
-        F.hour("event_time").cast("string").alias("hours"),
-        (F.col("custom_track") == F.lit(QUALIFIED)).cast("double").alias("qualified"),
+        *FEATURES[:4],
+        F.hour("event_time").alias("hours"),
+        (F.col("custom_track") == F.lit(QUALIFIED)).cast("int").alias("qualified"),
     )
+    return attach_company(apps, job).withColumn("company_id", F.coalesce("company_id", F.lit(0).cast("bigint")))
 
 
-def held_out(create_time, fraction: float = 0.2, seed: int = 17):
-    """Deterministic split: True for the held-out share of events."""
+def split(create_time, fraction: float = 0.2, seed: int = 17):
+    """``held_out``, ``rates`` or ``fit`` for an event, in fixed shares."""
     h = F.pmod(F.xxhash64(create_time, F.lit(seed)), F.lit(1000))
-    return h < F.lit(int(fraction * 1000))
+    held_out = int(fraction * 1000)
+    return F.when(h < held_out, "held_out").when(h < held_out + (1000 - held_out) // 2, "rates").otherwise("fit")
 
 
-def fit_and_score(
-    events: DataFrame, reg_param: float = 0.01, max_iter: int = 50, fraction: float = 0.2
-) -> DataFrame:
-    """Fit on the training share; return the held-out applications with ``p_qualified``."""
-    apps = applications(events).withColumn("held_out", held_out(F.col("create_time"), fraction))
-    hasher = FeatureHasher(
-        inputCols=FEATURES, outputCol="features", numFeatures=HASH_FEATURES, categoricalCols=FEATURES
-    )
-    data = hasher.transform(apps)
-    model = LogisticRegression(
-        featuresCol="features", labelCol="qualified", regParam=reg_param, maxIter=max_iter
-    ).fit(data.where(~F.col("held_out")))
-    scored = model.transform(data.where(F.col("held_out")))
-    return scored.select(
-        "create_time",
-        *[F.col(c).cast("bigint" if c != "hours" else "int").alias(c) for c in FEATURES],
-        F.col("qualified").cast("int").alias("qualified"),
-        vector_to_array("probability")[1].alias("p_qualified"),
+def add_rates(apps: DataFrame) -> DataFrame:
+    """Each feature's smoothed log odds of a qualified application, from the ``rates`` share alone."""
+    known = apps.where(F.col("part") == "rates")
+    total = known.agg(F.avg("qualified")).first()[0]
+    overall = min(max(0.5 if total is None else total, 0.001), 0.999)
+    odds = lambda rate: F.log(rate / (1 - rate))
+    for c in FEATURES:
+        rate = (F.sum("qualified") + F.lit(PRIOR_APPLICATIONS * overall)) / (F.count("*") + F.lit(PRIOR_APPLICATIONS))
+        apps = join_lookup(apps, known.groupBy(c).agg(odds(rate).alias(f"odds_{c}")), c)
+    return apps.fillna(math.log(overall / (1 - overall)), [f"odds_{c}" for c in FEATURES])
+
+
+def fit_and_score(events: DataFrame, job: DataFrame, reg_param: float = 0.001, max_iter: int = 50, fraction: float = 0.2) -> DataFrame:
+    """Every application with ``p_qualified``; ``held_out`` marks those the model never saw."""
+    apps = add_rates(applications(events, job).withColumn("part", split(F.col("create_time"), fraction)))
+    data = VectorAssembler(inputCols=[f"odds_{c}" for c in FEATURES], outputCol="features").transform(apps)
+    model = LogisticRegression(labelCol="qualified", regParam=reg_param, maxIter=max_iter).fit(data.where(F.col("part") == "fit"))
+    return model.transform(data).select(
+        "create_time", *FEATURES, "qualified", (F.col("part") == "held_out").alias("held_out"), vector_to_array("probability")[1].alias("p_qualified")
     )

@@ -4,7 +4,7 @@ import datetime as dt
 import math
 from collections import Counter
 
-from conftest import data_dir, duck
+from tables import data_dir, duck
 
 from hirefunnel.jobs import reports as jobs
 
@@ -91,18 +91,28 @@ def test_forecast_matches_brute_force(spark):
     )
     as_of = base + dt.timedelta(days=2, hours=23, minutes=45)
     got = {(r["job_id"], r["forecast_hour"]): r["expected_clicks"]
-           for r in hourly_click_forecast(events, as_of, history_days=2).collect()}
+           for r in hourly_click_forecast(events, as_of, half_life_days=2).collect()}
     start = dt.datetime(2026, 5, 4)
-    since = start - dt.timedelta(days=2)
     want = {}
     for job in (1, 2):
-        hist = [r for r in rows if r[2] == job and r[3] == "click" and since <= r[1] < start and r[1] <= as_of]
-        if not hist:
-            continue
+        past = [(r[1].hour, (start - r[1]).days) for r in rows if r[2] == job and r[3] == "click" and r[1] <= as_of]
+        all_days = sum(0.5 ** (d / 2) for d in range(max(d for _, d in past) + 1))
         for step in range(24):
             hour = start + dt.timedelta(hours=step)
-            want[(job, hour)] = sum(1 for r in hist if r[1].hour == hour.hour) / 2
-    assert got == want
+            want[(job, hour)] = sum(0.5 ** (d / 2) for h, d in past if h == hour.hour) / all_days
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
+
+
+def test_every_clicked_job_has_a_forecast(spark):
+    from pyspark.sql import functions as F
+
+    from hirefunnel.operators.prepare import counted_events
+    from hirefunnel.sources.tables import read_tracking
+
+    clicked = counted_events(read_tracking(spark, data_dir("sf0.01")), ["click"]).select("job_id").distinct().count()
+    per_job = jobs.hourly_click_forecast(spark, data_dir("sf0.01")).groupBy("job_id").agg(F.count("*").alias("n"))
+    assert [tuple(r) for r in per_job.groupBy("n").count().collect()] == [(24, clicked)]
 
 
 def test_model_learns_a_clear_signal(spark):
@@ -119,15 +129,17 @@ def test_model_learns_a_clear_signal(spark):
         "create_time string, event_time timestamp, job_id bigint, custom_track string, bid int,"
         " campaign_id bigint, group_id bigint, publisher_id bigint",
     )
-    scored = fit_and_score(events).collect()
-    assert scored
+    job = spark.createDataFrame([(i, i % 2) for i in range(7)], "id bigint, company_id bigint")
+    scored = fit_and_score(events, job).collect()
+    assert len(scored) == len(rows)
+    scored = [r for r in scored if r["held_out"]]
     p1 = [r["p_qualified"] for r in scored if r["publisher_id"] == 1]
     p2 = [r["p_qualified"] for r in scored if r["publisher_id"] == 2]
     assert sum(p1) / len(p1) > 0.75 and sum(p2) / len(p2) < 0.25
 
 
 def test_model_on_log_no_worse_than_base_rate(spark):
-    scored = jobs.qualified_application_model(spark, data_dir("sf0.01")).collect()
+    scored = jobs.qualified_application_model(spark, data_dir("sf0.01")).where("held_out").collect()
     labels = [r["qualified"] for r in scored]
     base = sum(labels) / len(labels)
 
@@ -141,16 +153,16 @@ def test_model_on_log_no_worse_than_base_rate(spark):
 def test_forecast_beats_a_flat_mean_on_held_out_hours(spark):
     from pyspark.sql import functions as F
 
-    from hirefunnel.operators.forecast import forecast_start, hourly_click_forecast
+    from hirefunnel.operators.forecast import hourly_click_forecast
     from hirefunnel.operators.prepare import counted_events
     from hirefunnel.sources.tables import read_tracking
 
     events = counted_events(read_tracking(spark, data_dir("sf0.01")))
     as_of = dt.datetime(2026, 5, 21, 23, 30)
-    start = forecast_start(as_of)
+    start = dt.datetime(2026, 5, 22)
     predicted = {
         r["forecast_hour"]: r["total"]
-        for r in hourly_click_forecast(events, as_of, history_days=7)
+        for r in hourly_click_forecast(events, as_of)
         .groupBy("forecast_hour")
         .agg(F.sum("expected_clicks").alias("total"))
         .collect()
