@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.functions import parse_event_time
+from hirefunnel.functions import parse_event_time, uuid_v1_time
 from hirefunnel.operators.metrics import FUNNEL_METRICS, _is
 from hirefunnel.operators.prepare import default_bid, with_buckets
 from hirefunnel.operators.warehouse import attach_company, to_warehouse_layout
@@ -253,26 +253,39 @@ def start_hourly_fact_stream(
     )
 
 
+def _with_clock_fault(stream: DataFrame, skew: str) -> DataFrame:
+    """Countable events with ``event_time`` and what, if anything, is wrong with their clock."""
+    arrival = uuid_v1_time("create_time")
+    fault = F.when(arrival.isNull(), "no arrival time").when(
+        F.col("event_time") > arrival + F.expr(f"INTERVAL {skew}"), "ahead of arrival"
+    )
+    rows = stream.where(F.col("custom_track").isin(*EVENT_TYPES) & F.col("job_id").isNotNull())
+    rows = rows.withColumn("event_time", parse_event_time("ts")).where(F.col("event_time").isNotNull())
+    return rows.withColumn("clock_fault", fault)
+
+
+def set_aside_events(stream: DataFrame, skew: str = "5 minutes") -> DataFrame:
+    """The events that :func:`watermarked_totals` can't place, with their ``clock_fault``.
+
+    Their time is later than their own arrival (the time inside their version-1
+    UUID) by more than ``skew``, or they carry no arrival time to compare with.
+    """
+    return _with_clock_fault(stream, skew).where(F.col("clock_fault").isNotNull())
+
+
 def watermarked_totals(stream: DataFrame, allowance: str, skew: str = "5 minutes") -> DataFrame:
     """Bucket totals that drop events arriving after their hour's watermark has passed.
 
     The watermark trails the latest event time by ``allowance``. Buckets are
     grouped on the one-hour event-time window itself, so Spark drops an
     event whose hour already closed and releases that hour's state; replays
-    are dropped against keys seen within the watermark. An event whose time
-    is later than its own arrival (the time inside its version-1 UUID) by
-    more than ``skew`` has a broken clock and is left out, so it cannot push
-    the watermark ahead and make every honest event look late.
+    are dropped against keys seen within the watermark. Events whose time can't
+    be trusted are left to :func:`set_aside_events`, so that they can't push the
+    watermark ahead and make every honest event look late.
     """
-    from hirefunnel.functions import uuid_v1_time
-
-    rows = stream.where(
-        F.col("custom_track").isin(*EVENT_TYPES) & F.col("job_id").isNotNull()
-    ).withColumn("event_time", parse_event_time("ts"))
-    arrival = uuid_v1_time("create_time")
-    honest = arrival.isNull() | (F.col("event_time") <= arrival + F.expr(f"INTERVAL {skew}"))
     rows = (
-        rows.where(F.col("event_time").isNotNull() & honest)
+        _with_clock_fault(stream, skew)
+        .where(F.col("clock_fault").isNull())
         .withWatermark("event_time", allowance)
         .dropDuplicatesWithinWatermark(["create_time"])
     )

@@ -53,6 +53,7 @@ def validate_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn(ARRIVAL_COLUMN, F.to_date(uuid_v1_time("create_time")))
     ).persist()
+    cached = events
     # One value per arrival day in the micro-batch: a short list.
     days = [r[0] for r in events.select(ARRIVAL_COLUMN).distinct().collect()]
     earlier = _earlier_keys(spark, f"{out}/keys", batch_id, days)
@@ -91,7 +92,7 @@ def validate_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str
         _write_batch(new_keys, f"{out}/keys", ARRIVAL_COLUMN)
     finally:
         judged.unpersist()
-        events.unpersist()
+        cached.unpersist()
 
 
 def start_ingest_stream(
