@@ -13,7 +13,7 @@ from hirefunnel.functions.timeparse import format_seconds
 
 # Canonical 8-4-4-4-12 hex, either case, version 1, RFC 4122 variant.
 V1_UUID_PATTERN = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}$"
+    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[89abAB][0-9a-fA-F]{3}-[0-9a-fA-F]{12}\z"
 )
 # 100 ns ticks between the Gregorian epoch (1582-10-15) and the Unix epoch.
 GREGORIAN_TO_UNIX_TICKS = 122192928000000000
@@ -39,8 +39,8 @@ def uuid_v1_micros(create_time) -> Column:
     hex_ticks = F.concat(F.substring(c, 16, 3), F.substring(c, 10, 4), F.substring(c, 1, 8))
     ticks = F.conv(hex_ticks, 16, 10).cast("bigint") - F.lit(GREGORIAN_TO_UNIX_TICKS)
     # Floor division, so times before 1970 also truncate toward the earlier microsecond.
-    micros = (ticks - F.pmod(ticks, F.lit(TICKS_PER_MICRO))) / F.lit(TICKS_PER_MICRO)
-    return F.when(is_v1_uuid(c), micros.cast("bigint"))
+    micros = F.call_function("div", ticks - F.pmod(ticks, F.lit(TICKS_PER_MICRO)), F.lit(TICKS_PER_MICRO))
+    return F.when(is_v1_uuid(c), micros)
 
 
 def uuid_v1_time(create_time) -> Column:

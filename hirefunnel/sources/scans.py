@@ -33,12 +33,11 @@ def slice_conditions(column: str, lower: int, upper: int, slices: int):
 
 
 def sliced_scan(df: DataFrame, column: str, lower: int, upper: int, slices: int = 8) -> DataFrame:
-    """Every row of ``df`` once, read as ``slices`` filtered scans that run in parallel."""
-    parts = [df.where(cond) for cond in slice_conditions(column, lower, upper, slices)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every row of ``df`` once, in ``slices`` parallel parts by ranges of ``column``; one scan feeds them all."""
+    number = F.lit(0)
+    for i, condition in enumerate(slice_conditions(column, lower, upper, slices)):
+        number = F.when(condition, i).otherwise(number)
+    return df.repartition(slices, number)
 
 
 def jdbc_sliced_scan(
