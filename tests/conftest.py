@@ -1,8 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables, and a DuckDB view of them.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 import os
 import tempfile
@@ -13,13 +9,6 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["tracking", "job", "master_publisher", "fact_history"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,16 +34,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="hirefunnel-scratch-")
-
-
-def duck(folder: str):
-    """A DuckDB connection with the folder's tables registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import data_dir
+from tables import data_dir
 
 from hirefunnel.__main__ import available_jobs, main
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import data_dir
+from tables import data_dir
 
 from hirefunnel.jobs import batch, reports
 
