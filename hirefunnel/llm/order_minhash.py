@@ -11,7 +11,8 @@ leaves: shingles in common, in order, over all shingles of both, at least
 Exact copies are one text from the start. Texts with an equal sketch are never
 all paired: each is aligned with a few leaders, links are closed into classes, and
 the classes that still share a sketch meet under new leaders until a sweep
-finds no further link. Nothing is capped, and no group is gathered in one task.
+finds no further link. The first sweeps look at a part of the sketches each, so
+that a large group of copies is mostly one class before the rest is compared. Nothing is capped, and no group is gathered in one task.
 
 Defined cases: case, punctuation and spacing don't matter; texts without a word
 are equal only if they are identical; a null text is in a class of its own; a
@@ -36,7 +37,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKED = 4
-LEADERS = 3  # texts of each sketch that the others are aligned with in a sweep
+PARTS = 4  # the first sweeps take a part of the random orders each
+LEADERS = 3  # texts of each sketch that the others are aligned with in a later sweep
 ORDERED_VALUES = 500_000  # numbers held at once while a long text is sketched
 NOT_WORDS = re.compile(r"[\W_]+")
 FACTORS = np.random.default_rng(6).integers(1, 2**63, SKETCHES, dtype=np.uint64) * 2 + 1
@@ -169,7 +171,7 @@ def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def link_similar(sketched: DataFrame) -> DataFrame:
     """``text_key`` and ``class_key`` of the texts that share a sketch with another text."""
     sketches = sketched.groupBy("text_key").agg(F.any_value("sketches").alias("sketches"))
-    sketches = sketches.select("text_key", F.explode("sketches").alias("sketch"))
+    sketches = sketches.select("text_key", F.posexplode("sketches").alias("place", "sketch"))
     shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
     members = compact(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
     keys = members.select("text_key").distinct()
@@ -177,9 +179,13 @@ def link_similar(sketched: DataFrame) -> DataFrame:
     classes = texts.select("text_key", F.col("text_key").alias("class_key"))
     sweep = 0
     while True:
-        pairs = class_pairs(members, sweep)
+        early = sweep < PARTS
+        pairs = class_pairs(members.where(F.col("place") % PARTS == sweep) if early else members, sweep, 1 if early else LEADERS)
         links = compact(aligned(pairs, texts).distinct())
+        sweep += 1
         if links.isEmpty():
+            if early:
+                continue
             return classes
         merged = connected(links).select(F.col("node").alias("class_key"), "root")
         relabel = lambda df: join_lookup(df, merged, "class_key").withColumn("class_key", F.coalesce("root", "class_key")).drop("root")
@@ -187,10 +193,9 @@ def link_similar(sketched: DataFrame) -> DataFrame:
         members = relabel(members)
         apart = members.groupBy("sketch").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low < high").select("sketch")
         members = compact(members.join(apart, "sketch", "left_semi"))
-        sweep += 1
 
 
-def class_pairs(members: DataFrame, sweep: int) -> DataFrame:
+def class_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
     """Texts ``a`` and ``b`` of different classes to align in this sweep, with their classes.
 
     Of every sketch, each class sends one text to meet the sketch's leaders, so
@@ -200,7 +205,7 @@ def class_pairs(members: DataFrame, sweep: int) -> DataFrame:
     one = F.min(F.struct(chance(0, "text_key").alias("chance"), "text_key"))["text_key"]
     sent = members.groupBy("sketch", "class_key").agg(one.alias("text_key"))
     leaders = sent.groupBy("sketch").agg(
-        F.array_distinct(F.array(*[F.min(F.struct(chance(i, "class_key").alias("chance"), "class_key", "text_key")).dropFields("chance") for i in range(LEADERS)])).alias("leaders")
+        F.array_distinct(F.array(*[F.min(F.struct(chance(i, "class_key").alias("chance"), "class_key", "text_key")).dropFields("chance") for i in range(n_leaders)])).alias("leaders")
     )
     met = sent.join(leaders, "sketch").select("text_key", "class_key", F.explode("leaders").alias("leader"))
     met = met.where(F.col("class_key") != F.col("leader.class_key"))
