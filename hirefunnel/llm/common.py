@@ -12,7 +12,7 @@ from hirefunnel.sources.session import shared_root
 # Documents handed to Python at once. Texts can be megabytes long, so Spark's
 # default of 10,000 rows a batch could exceed a worker's memory.
 TEXT_BATCH_ROWS = 500
-PARTITION_ROWS = 100_000
+PARTITION_ROWS = 500_000  # of a few narrow columns: tens of megabytes
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 

@@ -175,8 +175,9 @@ def link_similar(sketched: DataFrame) -> DataFrame:
     shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
     members = compact(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
     keys = members.select("text_key").distinct()
-    texts = compact(join_lookup(sketched.select("text_key", "words"), keys, "text_key", how="inner").groupBy("text_key").agg(F.any_value("words").alias("words")))
-    classes = texts.select("text_key", F.col("text_key").alias("class_key"))
+    # Kept as grouped, by text key, so that the joins of each sweep needn't shuffle the words again.
+    texts = durable(join_lookup(sketched.select("text_key", "words"), keys, "text_key", how="inner").groupBy("text_key").agg(F.any_value("words").alias("words")))
+    classes = compact(texts.select("text_key", F.col("text_key").alias("class_key")))
     sweep = 0
     while True:
         early = sweep < PARTS
