@@ -13,13 +13,16 @@ def star(edges: DataFrame, larger: bool) -> DataFrame:
     before it is joined back, so a node with very many neighbours is never
     gathered in one place.
     """
-    pairs = edges.union(edges.select("b", "a")) if larger else edges
+    # Both directions come from one row, not a union, so that a small graph stays in its partition.
+    each = lambda df, *rows: df.select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    pair = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    pairs = each(edges, pair("a", "b"), pair("b", "a")) if larger else edges
     least = pairs.groupBy("a").agg(F.min("b").alias("least"))
     if larger:
         least = least.select("a", F.least("a", "least").alias("least"))
         tied = pairs.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
-        tied = pairs.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
+        tied = each(pairs.join(least, "a"), pair("b", "least"), pair("a", "least"))
     return tied.where("a > b").distinct()
 
 
