@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hirefunnel.sources.session import shared_root
+from hirefunnel.sources.session import new_run_dir, shared_root
 
 # Documents handed to Python at once. Texts can be megabytes long, so Spark's
 # default of 10,000 rows a batch could exceed a worker's memory.
@@ -29,13 +29,25 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Unlike a checkpoint, whose size estimate is multiplied by every join behind
+    it, a file has a known size. Iterations over small tables need that: Spark
+    shuffles even single partitions once it takes them for large.
+    """
+    folder = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def compact(df: DataFrame) -> DataFrame:
-    """A durable copy in as many partitions as its rows need.
+    """A stored copy in as many partitions as its rows need.
 
-    For the small tables that iterations pass on: in one partition they join and
+    For the narrow tables that iterations pass on: in one partition they join and
     group without a shuffle, and they don't leave hundreds of tiny files a step.
     """
-    kept = durable(df)
+    kept = stored(df)
     return kept.coalesce(kept.count() // PARTITION_ROWS + 1)
 
 

@@ -25,10 +25,10 @@ import re
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirefunnel.llm.common import compact, durable, map_batches
+from hirefunnel.llm.common import compact, durable, map_batches, stored
 from hirefunnel.llm.components import connected
 from hirefunnel.operators.joins import join_lookup
 from hirefunnel.sources.session import new_run_dir
@@ -38,12 +38,14 @@ SIMILARITY = 0.8
 SKETCHES = 16
 PICKED = 4
 PARTS = 4  # the first sweeps take a part of the random orders each
-LEADERS = 3  # texts of each sketch that the others are aligned with in a later sweep
+LEADERS = 32  # texts of each sketch that the others meet in a later sweep
+PROFILE_LONGS = 8  # 64 bits each, which tell most pairs of different texts apart without their words
+PAIRS_AT_ONCE = 2000  # texts to align in one task
 ORDERED_VALUES = 500_000  # numbers held at once while a long text is sketched
 NOT_WORDS = re.compile(r"[\W_]+")
 FACTORS = np.random.default_rng(6).integers(1, 2**63, SKETCHES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well-spread bits
-SKETCHED = "doc_id long, digest string, text_key binary, sketches array<long>, words binary"
+SKETCHED = "doc_id long, digest string, text_key binary, sketches array<long>, profile struct<length: long, bits: array<long>>, words binary"
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -93,23 +95,41 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
     return keys.astype(np.int64).tolist()
 
 
+def shingle_profile(sequence: np.ndarray) -> dict:
+    """The number of shingles, and a bit set for each of them."""
+    bits = np.zeros(64 * PROFILE_LONGS, np.uint8)
+    bits[sequence % np.uint64(len(bits))] = 1
+    return {"length": len(sequence), "bits": np.packbits(bits).view(np.int64).tolist()}
+
+
+def may_be_similar(x: Column, y: Column, wanted: float = SIMILARITY) -> Column:
+    """False only if the profiles ``x`` and ``y`` prove their texts less similar than ``wanted``.
+
+    Each bit that only one text has stands for a shingle that the other lacks.
+    """
+    lacking = lambda a, b: sum(F.bit_count(a["bits"][i].bitwiseAND(F.bitwise_not(b["bits"][i]))) for i in range(PROFILE_LONGS))
+    common = F.least(x["length"] - lacking(x, y), y["length"] - lacking(y, x))
+    return common * (1 + wanted) >= (x["length"] + y["length"]) * wanted - 1e-6
+
+
 def sketch_documents(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
-    """Per document with a text: a key equal for equal word sequences, the sketches, and the words as 32-bit numbers.
+    """Per document with a text: a key equal for equal word sequences, the sketches, the profile, and the words as 32-bit numbers.
 
     ``digest`` is that of the text as it stands.
     """
 
-    def sketch(text: str) -> tuple[bytes, list[int], bytes]:
+    def sketch(text: str) -> tuple[bytes, list[int], dict | None, bytes]:
         data = NOT_WORDS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
         if not data:
-            return hashlib.md5(b"\0" + text.encode("utf-8", "replace")).digest(), [], b""
+            return hashlib.md5(b"\0" + text.encode("utf-8", "replace")).digest(), [], None, b""
         words = np.fromiter(map(crc32, data.split()), np.uint32)
         with np.errstate(over="ignore"):
-            return hashlib.md5(data).digest(), order_sketches(shingles(words)), words.tobytes()
+            sequence = shingles(words)
+            return hashlib.md5(data).digest(), order_sketches(sequence), shingle_profile(sequence), words.tobytes()
 
     def per_batch(rows: dict) -> dict:
-        keys, sketches, words = zip(*map(sketch, rows["text"])) if rows["text"] else ((), (), ())
-        return {"doc_id": rows["doc_id"], "digest": rows["digest"], "text_key": keys, "sketches": sketches, "words": words}
+        keys, sketches, profiles, words = zip(*map(sketch, rows["text"])) if rows["text"] else ((), (), (), ())
+        return {"doc_id": rows["doc_id"], "digest": rows["digest"], "text_key": keys, "sketches": sketches, "profile": profiles, "words": words}
 
     text = F.col(text_col)
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.md5(text).alias("digest"), text.alias("text")).where("text IS NOT NULL")
@@ -156,9 +176,14 @@ def similarity(a: bytes, b: bytes, wanted: float = SIMILARITY) -> float:
 
 
 def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The classes ``a`` and ``b`` of each pair whose texts are similar enough."""
+    """The classes ``a`` and ``b`` of each pair whose texts are similar enough.
+
+    Both sides' words are looked up where they lie and meet by pair, so a text
+    in very many pairs is spread over all tasks.
+    """
     words = lambda side: texts.select(F.col("text_key").alias(side), F.col("words").alias(f"words_{side}"))
-    both = pairs.join(words("a"), "a").join(words("b"), "b")
+    left, right = join_lookup(words("a"), pairs, "a", how="inner"), join_lookup(words("b"), pairs.select("a", "b"), "b", how="inner")
+    both = left.join(right, ["a", "b"]).coalesce(pairs.count() // PAIRS_AT_ONCE + 1)
 
     def per_batch(rows: dict) -> dict:
         every = zip(rows["class_a"], rows["class_b"], rows["words_a"], rows["words_b"])
@@ -175,14 +200,15 @@ def link_similar(sketched: DataFrame) -> DataFrame:
     shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
     members = compact(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
     keys = members.select("text_key").distinct()
-    # Kept as grouped, by text key, so that the joins of each sweep needn't shuffle the words again.
-    texts = durable(join_lookup(sketched.select("text_key", "words"), keys, "text_key", how="inner").groupBy("text_key").agg(F.any_value("words").alias("words")))
+    alike = join_lookup(sketched.select("text_key", "profile", "words"), keys, "text_key", how="inner")
+    texts = stored(alike.groupBy("text_key").agg(F.any_value("profile").alias("profile"), F.any_value("words").alias("words")))
+    members = compact(members.join(texts.select("text_key", "profile"), "text_key"))
     classes = compact(texts.select("text_key", F.col("text_key").alias("class_key")))
     sweep = 0
     while True:
         early = sweep < PARTS
-        pairs = class_pairs(members.where(F.col("place") % PARTS == sweep) if early else members, sweep, 1 if early else LEADERS)
-        links = compact(aligned(pairs, texts).distinct())
+        pairs = compact(class_pairs(members.where(F.col("place") % PARTS == sweep) if early else members, sweep, 1 if early else LEADERS))
+        links = compact(aligned(pairs, texts))
         sweep += 1
         if links.isEmpty():
             if early:
@@ -193,27 +219,29 @@ def link_similar(sketched: DataFrame) -> DataFrame:
         classes = compact(relabel(classes))
         members = relabel(members)
         apart = members.groupBy("sketch").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low < high").select("sketch")
-        members = compact(members.join(apart, "sketch", "left_semi"))
+        members = compact(join_lookup(members, apart, "sketch", how="left_semi"))
 
 
 def class_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
     """Texts ``a`` and ``b`` of different classes to align in this sweep, with their classes.
 
     Of every sketch, each class sends one text to meet the sketch's leaders, so
-    a class grown large costs no more than a single text.
+    a class grown large costs no more than a single text. One leader is the
+    shortest text: where many texts share a passage and little else, it is similar
+    to every text that is similar to any. The others change with each sweep. Pairs
+    whose profiles rule them out are left out.
     """
     chance = lambda i, *keys: F.xxhash64(F.lit(sweep * LEADERS + i), *keys)
-    one = F.min(F.struct(chance(0, "text_key").alias("chance"), "text_key"))["text_key"]
-    sent = members.groupBy("sketch", "class_key").agg(one.alias("text_key"))
-    leaders = sent.groupBy("sketch").agg(
-        F.array_distinct(F.array(*[F.min(F.struct(chance(i, "class_key").alias("chance"), "class_key", "text_key")).dropFields("chance") for i in range(n_leaders)])).alias("leaders")
-    )
-    met = sent.join(leaders, "sketch").select("text_key", "class_key", F.explode("leaders").alias("leader"))
-    met = met.where(F.col("class_key") != F.col("leader.class_key"))
-    first = F.col("text_key") < F.col("leader.text_key")
-    own, other = F.struct("text_key", "class_key"), F.struct("leader.text_key", "leader.class_key")
-    both = met.select(F.when(first, own).otherwise(other).alias("x"), F.when(first, other).otherwise(own).alias("y")).distinct()
-    return both.select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"), F.col("x.class_key").alias("class_a"), F.col("y.class_key").alias("class_b"))
+    text = F.struct("text_key", "class_key", "profile")
+    own_order = F.struct("profile.length", "text_key") if sweep <= PARTS else chance(0, "text_key")
+    orders = [F.struct("text.profile.length", "text.text_key"), *(chance(i, "class_key") for i in range(1, n_leaders))]
+    sent = members.groupBy("sketch", "class_key").agg(F.min_by(text, own_order).alias("text"))
+    leaders = sent.groupBy("sketch").agg(F.array_distinct(F.array(*[F.min_by("text", order) for order in orders])).alias("leaders"))
+    met = sent.join(leaders, "sketch").select("text", F.explode("leaders").alias("leader"))
+    met = met.where((F.col("text.class_key") != F.col("leader.class_key")) & may_be_similar(F.col("text.profile"), F.col("leader.profile")))
+    first = F.col("text.text_key") < F.col("leader.text_key")
+    both = met.select(F.when(first, F.col("text")).otherwise(F.col("leader")).alias("x"), F.when(first, F.col("leader")).otherwise(F.col("text")).alias("y"))
+    return both.select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"), F.col("x.class_key").alias("class_a"), F.col("y.class_key").alias("class_b")).distinct()
 
 
 def classify_texts(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
