@@ -1,18 +1,22 @@
 """Near-duplicate documents by Order MinHash.
 
 A text is its sequence of ``SHINGLE`` words. Each of ``SKETCHES`` random orders
-picks the ``PICKED`` smallest shingles, a repeated shingle told apart by its
-number, and keeps them in text order. Texts with an equal sketch share those
+picks the ``PICKED`` smallest shingles and keeps them in text order. A repeated
+shingle takes part with its first, second, fourth, eighth ... occurrence, told
+apart by their numbers, so that it can't crowd out the rest of the text. Texts with an equal sketch share those
 shingles in the same order, which favours small edit distances over mere
 overlap. They are then aligned within the band that the wanted similarity
 leaves: shingles in common, in order, over all shingles of both, at least
-``SIMILARITY``.
+``SIMILARITY``. The same must hold of the distinct shingles, whatever their
+order, so that one phrase said hundreds of times does not make two texts alike.
 
-Exact copies are one text from the start. Texts with an equal sketch are never
-all paired: each is aligned with a few leaders, links are closed into classes, and
-the classes that still share a sketch meet under new leaders until a sweep
-finds no further link. The first sweeps look at a part of the sketches each, so
-that a large group of copies is mostly one class before the rest is compared. Nothing is capped, and no group is gathered in one task.
+Exact copies are one text from the start. In a first sweep, the texts of each
+sketch are aligned with the one that has most company in all its sketches: in a
+large group of copies that is a copy close to the original, so nearly the whole
+group becomes one class. After that, every two texts of different classes are
+compared where a sketch has up to ``FEW_TEXTS`` texts. In larger sketches each
+class meets a few leaders, new ones with every sweep, until a sweep finds no
+further link. No group is gathered in one task.
 
 Defined cases: case, punctuation and spacing don't matter; texts without a word
 are equal only if they are identical; a null text is in a class of its own; a
@@ -37,15 +41,15 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKED = 4
-PARTS = 4  # the first sweeps take a part of the random orders each
-LEADERS = 32  # texts of each sketch that the others meet in a later sweep
+FEW_TEXTS = 128  # of one sketch, which are all compared with each other
+LEADERS = 16  # texts of a larger sketch that its classes meet in one sweep
 PROFILE_LONGS = 8  # 64 bits each, which tell most pairs of different texts apart without their words
 PAIRS_AT_ONCE = 2000  # texts to align in one task
 ORDERED_VALUES = 500_000  # numbers held at once while a long text is sketched
 NOT_WORDS = re.compile(r"[\W_]+")
 FACTORS = np.random.default_rng(6).integers(1, 2**63, SKETCHES, dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well-spread bits
-SKETCHED = "doc_id long, digest string, text_key binary, sketches array<long>, profile struct<length: long, bits: array<long>>, words binary"
+SKETCHED = "doc_id long, digest string, text_key binary, sketches array<long>, profile struct<length: long, distinct: long, bits: array<long>>, words binary"
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -81,6 +85,9 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
         number = np.empty(len(ranked), np.uint64)
         number[order] = np.arange(len(ranked)) - np.maximum.accumulate(np.where(fresh, np.arange(len(ranked)), 0))
         labelled = scramble(sequence + number * MIX)
+        doubled = number & (number + np.uint64(1)) == 0
+        if doubled.sum() >= PICKED:
+            labelled, sequence = labelled[doubled], sequence[doubled]
     at_once = max(1, ORDERED_VALUES // len(labelled))
     picked = []
     for i in range(0, SKETCHES, at_once):
@@ -96,20 +103,21 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
 
 
 def shingle_profile(sequence: np.ndarray) -> dict:
-    """The number of shingles, and a bit set for each of them."""
+    """The number of shingles and of distinct ones, and a bit set for each of them."""
     bits = np.zeros(64 * PROFILE_LONGS, np.uint8)
     bits[sequence % np.uint64(len(bits))] = 1
-    return {"length": len(sequence), "bits": np.packbits(bits).view(np.int64).tolist()}
+    return {"length": len(sequence), "distinct": len(np.unique(sequence)), "bits": np.packbits(bits).view(np.int64).tolist()}
 
 
 def may_be_similar(x: Column, y: Column, wanted: float = SIMILARITY) -> Column:
     """False only if the profiles ``x`` and ``y`` prove their texts less similar than ``wanted``.
 
-    Each bit that only one text has stands for a shingle that the other lacks.
+    Each bit that only one text has stands for a distinct shingle that the other lacks.
     """
     lacking = lambda a, b: sum(F.bit_count(a["bits"][i].bitwiseAND(F.bitwise_not(b["bits"][i]))) for i in range(PROFILE_LONGS))
-    common = F.least(x["length"] - lacking(x, y), y["length"] - lacking(y, x))
-    return common * (1 + wanted) >= (x["length"] + y["length"]) * wanted - 1e-6
+    enough = lambda a, b, size: F.least(x[size] - a, y[size] - b) * (1 + wanted) >= (x[size] + y[size]) * wanted - 1e-6
+    alone = lacking(x, y), lacking(y, x)
+    return enough(*alone, "length") & enough(*alone, "distinct")
 
 
 def sketch_documents(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
@@ -163,14 +171,16 @@ def similarity(a: bytes, b: bytes, wanted: float = SIMILARITY) -> float:
     total = len(x) + len(y)
     if min(len(x), len(y)) < wanted * max(len(x), len(y)):
         return 0.0
+    own_x, own_y = np.unique(x), np.unique(y)
+    shared = len(np.intersect1d(own_x, own_y, assume_unique=True))
+    if shared < wanted * (len(own_x) + len(own_y) - shared):
+        return 0.0
     head = int(np.argmin(np.r_[x[: len(y)] == y[: len(x)], False]))
     x, y = x[head:], y[head:]
     tail = int(np.argmin(np.r_[x[::-1][: len(y)] == y[::-1][: len(x)], False]))
     x, y = x[: len(x) - tail], y[: len(y) - tail]
     # Similar texts differ by so many shingles at most, which bounds any shift.
     band = int(total * (1 - wanted) / (1 + wanted)) + 1
-    if len(np.intersect1d(x, y)) + head + tail < wanted * total / (1 + wanted) - 1 and len(np.unique(x)) == len(x):
-        return 0.0
     common = head + tail + (common_in_order(x, y, band) if len(x) and len(y) else 0)
     return common / (total - common)
 
@@ -196,52 +206,71 @@ def aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def link_similar(sketched: DataFrame) -> DataFrame:
     """``text_key`` and ``class_key`` of the texts that share a sketch with another text."""
     sketches = sketched.groupBy("text_key").agg(F.any_value("sketches").alias("sketches"))
-    sketches = sketches.select("text_key", F.posexplode("sketches").alias("place", "sketch"))
-    shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
-    members = compact(join_lookup(sketches, shared, "sketch", how="inner").withColumn("class_key", F.col("text_key")))
-    keys = members.select("text_key").distinct()
-    alike = join_lookup(sketched.select("text_key", "profile", "words"), keys, "text_key", how="inner")
-    texts = stored(alike.groupBy("text_key").agg(F.any_value("profile").alias("profile"), F.any_value("words").alias("words")))
-    members = compact(members.join(texts.select("text_key", "profile"), "text_key"))
+    sketches = sketches.select("text_key", F.explode("sketches").alias("sketch"))
+    shared = sketches.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    members = compact(join_lookup(sketches, shared, "sketch", how="inner"))
+    company = members.groupBy("text_key").agg(F.sum("n").alias("company"))
+    alike = join_lookup(sketched.select("text_key", "profile", "words"), company, "text_key", how="inner")
+    texts = stored(alike.groupBy("text_key").agg(*[F.any_value(c).alias(c) for c in ("company", "profile", "words")]))
+    members = compact(members.join(texts.drop("words"), "text_key").withColumn("class_key", F.col("text_key")))
     classes = compact(texts.select("text_key", F.col("text_key").alias("class_key")))
     sweep = 0
     while True:
-        early = sweep < PARTS
-        pairs = compact(class_pairs(members.where(F.col("place") % PARTS == sweep) if early else members, sweep, 1 if early else LEADERS))
-        links = compact(aligned(pairs, texts))
-        sweep += 1
-        if links.isEmpty():
-            if early:
-                continue
+        if sweep == 0:
+            pairs = leader_pairs(members, sweep, 1)
+        elif sweep == 1:
+            pairs = all_pairs(members.where(F.col("n") <= FEW_TEXTS)).union(leader_pairs(members.where(F.col("n") > FEW_TEXTS), sweep, LEADERS)).distinct()
+        else:
+            pairs = leader_pairs(members, sweep, LEADERS)
+        links = compact(aligned(compact(pairs), texts))
+        if sweep and links.isEmpty():
             return classes
         merged = connected(links).select(F.col("node").alias("class_key"), "root")
         relabel = lambda df: join_lookup(df, merged, "class_key").withColumn("class_key", F.coalesce("root", "class_key")).drop("root")
         classes = compact(relabel(classes))
-        members = relabel(members)
+        members = relabel(members if sweep == 0 else members.where(F.col("n") > FEW_TEXTS))
         apart = members.groupBy("sketch").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low < high").select("sketch")
         members = compact(join_lookup(members, apart, "sketch", how="left_semi"))
+        if members.isEmpty():
+            return classes
+        sweep += 1
+
 
+def in_key_order(x: Column, y: Column) -> list[Column]:
+    """The texts ``a`` and ``b`` of a pair and their classes, the smaller text first."""
+    first = x["text_key"] < y["text_key"]
+    smaller = lambda field: F.when(first, x[field]).otherwise(y[field])
+    larger = lambda field: F.when(first, y[field]).otherwise(x[field])
+    return [smaller("text_key").alias("a"), larger("text_key").alias("b"), smaller("class_key").alias("class_a"), larger("class_key").alias("class_b")]
 
-def class_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
+
+def all_pairs(members: DataFrame) -> DataFrame:
+    """Every two texts of one sketch that are of different classes and may be similar."""
+    text = F.struct("text_key", "class_key", "profile")
+    x, y = members.select("sketch", text.alias("x")), members.select("sketch", text.alias("y"))
+    differ = (F.col("x.text_key") < F.col("y.text_key")) & (F.col("x.class_key") != F.col("y.class_key"))
+    met = x.join(y.withColumnRenamed("sketch", "other"), (F.col("sketch") == F.col("other")) & differ & may_be_similar(F.col("x.profile"), F.col("y.profile")))
+    return met.select(*in_key_order(F.col("x"), F.col("y"))).distinct()
+
+
+def leader_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
     """Texts ``a`` and ``b`` of different classes to align in this sweep, with their classes.
 
     Of every sketch, each class sends one text to meet the sketch's leaders, so
-    a class grown large costs no more than a single text. One leader is the
-    shortest text: where many texts share a passage and little else, it is similar
-    to every text that is similar to any. The others change with each sweep. Pairs
-    whose profiles rule them out are left out.
+    a class grown large costs no more than a single text. One leader is the text
+    with most company; the others are drawn anew for each sweep, as are the texts
+    that classes send from the third sweep on. Pairs whose profiles rule them out
+    are left out.
     """
     chance = lambda i, *keys: F.xxhash64(F.lit(sweep * LEADERS + i), *keys)
-    text = F.struct("text_key", "class_key", "profile")
-    own_order = F.struct("profile.length", "text_key") if sweep <= PARTS else chance(0, "text_key")
-    orders = [F.struct("text.profile.length", "text.text_key"), *(chance(i, "class_key") for i in range(1, n_leaders))]
+    text = F.struct("text_key", "class_key", "company", "profile")
+    own_order = F.struct(-F.col("company"), "text_key") if sweep < 2 else chance(0, "text_key")
+    orders = [F.struct(-F.col("text.company"), "text.text_key"), *(chance(i, "class_key") for i in range(1, n_leaders))]
     sent = members.groupBy("sketch", "class_key").agg(F.min_by(text, own_order).alias("text"))
     leaders = sent.groupBy("sketch").agg(F.array_distinct(F.array(*[F.min_by("text", order) for order in orders])).alias("leaders"))
     met = sent.join(leaders, "sketch").select("text", F.explode("leaders").alias("leader"))
     met = met.where((F.col("text.class_key") != F.col("leader.class_key")) & may_be_similar(F.col("text.profile"), F.col("leader.profile")))
-    first = F.col("text.text_key") < F.col("leader.text_key")
-    both = met.select(F.when(first, F.col("text")).otherwise(F.col("leader")).alias("x"), F.when(first, F.col("leader")).otherwise(F.col("text")).alias("y"))
-    return both.select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"), F.col("x.class_key").alias("class_a"), F.col("y.class_key").alias("class_b")).distinct()
+    return met.select(*in_key_order(F.col("text"), F.col("leader"))).distinct()
 
 
 def classify_texts(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
