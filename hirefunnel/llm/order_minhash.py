@@ -76,7 +76,7 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
     """
     if len(sequence) < PICKED:
         return []
-    labelled = sequence
+    labelled = scramble(sequence)  # as first occurrences are labelled in texts with repeats
     ranked = np.sort(sequence)
     if (ranked[1:] == ranked[:-1]).any():
         order = np.argsort(sequence, kind="stable")
