@@ -16,7 +16,9 @@ large group of copies that is a copy close to the original, so nearly the whole
 group becomes one class. After that, every two texts of different classes are
 compared where a sketch has up to ``FEW_TEXTS`` texts. In larger sketches each
 class meets a few leaders, new ones with every sweep, until a sweep finds no
-further link. No group is gathered in one task.
+further link. The texts of sketches that are still divided then meet by their
+rarest shingles, which any two similar texts share, so that a passage common to
+very many texts hides no link. No group is gathered in one task.
 
 Defined cases: case, punctuation and spacing don't matter; texts without a word
 are equal only if they are identical; a null text is in a class of its own; a
@@ -44,6 +46,8 @@ PICKED = 4
 FEW_TEXTS = 128  # of one sketch, which are all compared with each other
 LEADERS = 16  # texts of a larger sketch that its classes meet in one sweep
 PROFILE_LONGS = 8  # 64 bits each, which tell most pairs of different texts apart without their words
+FINE_LONGS = 32  # of the profiles for texts that meet by their rarest shingles
+COUNTERS = 1 << 18  # that tell rare shingles from common ones
 PAIRS_AT_ONCE = 2000  # texts to align in one task
 ORDERED_VALUES = 500_000  # numbers held at once while a long text is sketched
 NOT_WORDS = re.compile(r"[\W_]+")
@@ -102,19 +106,19 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
     return keys.astype(np.int64).tolist()
 
 
-def shingle_profile(sequence: np.ndarray) -> dict:
+def shingle_profile(sequence: np.ndarray, longs: int = PROFILE_LONGS) -> dict:
     """The number of shingles and of distinct ones, and a bit set for each of them."""
-    bits = np.zeros(64 * PROFILE_LONGS, np.uint8)
+    bits = np.zeros(64 * longs, np.uint8)
     bits[sequence % np.uint64(len(bits))] = 1
     return {"length": len(sequence), "distinct": len(np.unique(sequence)), "bits": np.packbits(bits).view(np.int64).tolist()}
 
 
-def may_be_similar(x: Column, y: Column, wanted: float = SIMILARITY) -> Column:
+def may_be_similar(x: Column, y: Column, wanted: float = SIMILARITY, longs: int = PROFILE_LONGS) -> Column:
     """False only if the profiles ``x`` and ``y`` prove their texts less similar than ``wanted``.
 
     Each bit that only one text has stands for a distinct shingle that the other lacks.
     """
-    lacking = lambda a, b: sum(F.bit_count(a["bits"][i].bitwiseAND(F.bitwise_not(b["bits"][i]))) for i in range(PROFILE_LONGS))
+    lacking = lambda a, b: sum(F.bit_count(a["bits"][i].bitwiseAND(F.bitwise_not(b["bits"][i]))) for i in range(longs))
     enough = lambda a, b, size: F.least(x[size] - a, y[size] - b) * (1 + wanted) >= (x[size] + y[size]) * wanted - 1e-6
     alone = lacking(x, y), lacking(y, x)
     return enough(*alone, "length") & enough(*alone, "distinct")
@@ -223,17 +227,28 @@ def link_similar(sketched: DataFrame) -> DataFrame:
         else:
             pairs = leader_pairs(members, sweep, LEADERS)
         links = compact(aligned(compact(pairs), texts))
-        if sweep and links.isEmpty():
-            return classes
-        merged = connected(links).select(F.col("node").alias("class_key"), "root")
-        relabel = lambda df: join_lookup(df, merged, "class_key").withColumn("class_key", F.coalesce("root", "class_key")).drop("root")
-        classes = compact(relabel(classes))
-        members = relabel(members if sweep == 0 else members.where(F.col("n") > FEW_TEXTS))
+        ended = sweep > 0 and links.isEmpty()
+        if sweep:
+            members = members.where(F.col("n") > FEW_TEXTS)
+        if not ended:
+            merged = connected(links)
+            classes, members = compact(merge_classes(classes, merged)), merge_classes(members, merged)
         apart = members.groupBy("sketch").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low < high").select("sketch")
         members = compact(join_lookup(members, apart, "sketch", how="left_semi"))
         if members.isEmpty():
             return classes
+        if ended:
+            break
         sweep += 1
+    divided = members.groupBy("text_key").agg(F.any_value("class_key").alias("class_key"))
+    pairs = rare_pairs(compact(join_lookup(texts.select("text_key", "words"), divided, "text_key", how="inner")))
+    return compact(merge_classes(classes, connected(aligned(compact(pairs), texts))))
+
+
+def merge_classes(df: DataFrame, merged: DataFrame) -> DataFrame:
+    """``df`` with the ``class_key`` that each class has after the links behind ``merged``."""
+    roots = merged.select(F.col("node").alias("class_key"), "root")
+    return join_lookup(df, roots, "class_key").withColumn("class_key", F.coalesce("root", "class_key")).drop("root")
 
 
 def in_key_order(x: Column, y: Column) -> list[Column]:
@@ -273,6 +288,57 @@ def leader_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
     return met.select(*in_key_order(F.col("text"), F.col("leader"))).distinct()
 
 
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """Every two of ``texts`` that are of different classes and may be similar, with their classes.
+
+    With the distinct shingles of all texts in one order, the first that two
+    similar texts share has most of either text behind it, so only the first
+    fifth or so of each text can hold it. Rare shingles come first, by counters
+    that several shingles may use: that makes some look more common, which costs
+    time but no pair. Of each shingle's texts, those of its largest class don't
+    meet each other.
+    """
+
+    def own_shingles(words: bytes) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return shingles(np.frombuffer(words, np.uint32))
+
+    def count(rows: dict) -> dict:
+        used = [np.unique(own_shingles(w)) % np.uint64(COUNTERS) for w in rows["words"]]
+        counter, n = np.unique(np.concatenate(used or [np.zeros(0, np.uint64)]), return_counts=True)
+        return {"counter": counter.astype(np.int64), "n": n}
+
+    counted = map_batches(texts.select("words"), lambda: count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(words: bytes) -> tuple[list[int], dict]:
+        sequence = own_shingles(words)
+        distinct = np.unique(sequence)
+        first = int(len(distinct) * (1 - SIMILARITY) + 1e-6) + 1
+        order = np.lexsort((distinct, common[distinct % np.uint64(COUNTERS)]))[:first]
+        return distinct[order].astype(np.int64).tolist(), shingle_profile(sequence, FINE_LONGS)
+
+    def per_batch(rows: dict) -> dict:
+        found = [rarest(w) for w in rows["words"]]
+        return {"text_key": rows["text_key"], "class_key": rows["class_key"], "rarest": [f[0] for f in found], "profile": [f[1] for f in found]}
+
+    kind = "text_key binary, class_key binary, rarest array<long>, profile struct<length: long, distinct: long, bits: array<long>>"
+    held = compact(map_batches(texts, lambda: per_batch, kind).select("text_key", "class_key", "profile", F.posexplode("rarest").alias("place", "shingle")))
+    by_class = held.groupBy("shingle", "class_key").agg(F.count("*").alias("n"))
+    largest = by_class.groupBy("shingle").agg(F.max_by("class_key", F.struct("n", "class_key")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    held = compact(join_lookup(held, largest.drop("classes"), "shingle", how="inner"))
+    text = F.struct("text_key", "class_key", "place", "profile")
+    x = held.where("class_key <> largest").select("shingle", text.alias("x"))
+    y = held.select(F.col("shingle").alias("other"), text.alias("y"), (F.col("class_key") == F.col("largest")).alias("in_largest"))
+    differ = (F.col("x.class_key") != F.col("y.class_key")) & (F.col("in_largest") | (F.col("x.text_key") < F.col("y.text_key")))
+    distinct = lambda side: F.col(f"{side}.profile.distinct")
+    behind = F.least(distinct("x") - F.col("x.place"), distinct("y") - F.col("y.place"))
+    enough = behind * (1 + SIMILARITY) >= (distinct("x") + distinct("y")) * SIMILARITY - 1e-6
+    met = x.join(y, (F.col("shingle") == F.col("other")) & differ & enough & may_be_similar(F.col("x.profile"), F.col("y.profile"), longs=FINE_LONGS))
+    return met.select(*in_key_order(F.col("x"), F.col("y"))).distinct()
+
+
 def classify_texts(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """``doc_id``, ``digest`` and ``class_key`` of every document with a text."""
     spark: SparkSession = docs.sparkSession
