@@ -90,6 +90,14 @@ def test_languages_are_told_apart(spark):
     assert held_out and sum(r.lang_pred == truth[r.doc_id] for r in held_out) >= 0.95 * len(held_out)
 
 
+def test_every_sampled_text_is_in_the_dictionary(spark):
+    marks = [chr(97 + i // 26) + chr(97 + i % 26) + "mark" for i in range(60)]
+    rows = [(i, f"{mark} " + "filler " * 1000, "aa") for i, mark in enumerate(marks)] + [(100, "short", "aa")]
+    found = compression_language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["aa"]
+    assert 99_000 < len(found) <= compression_language.DICTIONARY_BYTES
+    assert {*marks, "short"} <= set(found.decode().split())
+
+
 def test_texts_without_letters_have_no_language(spark):
     found = compression_language.identify_held_out(odd_documents(spark)).collect()
     assert len(found) == 11
