@@ -5,7 +5,9 @@ picks the ``PICKED`` smallest shingles and keeps them in text order. A repeated
 shingle takes part with its first, second, fourth, eighth ... occurrence, told
 apart by their numbers, so that it can't crowd out the rest of the text. Texts with an equal sketch share those
 shingles in the same order, which favours small edit distances over mere
-overlap. They are then aligned within the band that the wanted similarity
+overlap. Short texts have few chances of an equal sketch, so those of up to
+``SHORT`` distinct shingles also meet by single shingles, which misses no pair
+of them. Texts that meet are then aligned within the band that the wanted similarity
 leaves: shingles in common, in order, over all shingles of both, at least
 ``SIMILARITY``. The same must hold of the distinct shingles, whatever their
 order, so that one phrase said hundreds of times does not make two texts alike.
@@ -43,6 +45,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKED = 4
+SHORT = 40
 FEW_TEXTS = 128  # of one sketch, which are all compared with each other
 LEADERS = 16  # texts of a larger sketch that its classes meet in one sweep
 PROFILE_LONGS = 8  # 64 bits each, which tell most pairs of different texts apart without their words
@@ -72,17 +75,24 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return scramble(total)
 
 
+def n_decisive(n_distinct: int) -> int:
+    """How many of a text's distinct shingles, the first in any order common to all texts, include one of every similar text."""
+    return int(n_distinct * (1 - SIMILARITY) + 1e-6) + 1
+
+
 def order_sketches(sequence: np.ndarray) -> list[int]:
     """One number per random order: the smallest shingles as they follow each other in the text.
 
+    A short text has one more for each of its decisive shingles.
     Texts with fewer than ``PICKED`` shingles have none: to be similar enough
     they would have to be equal.
     """
     if len(sequence) < PICKED:
         return []
     labelled = scramble(sequence)  # as first occurrences are labelled in texts with repeats
-    ranked = np.sort(sequence)
-    if (ranked[1:] == ranked[:-1]).any():
+    distinct = np.unique(sequence)
+    single = scramble(distinct[: n_decisive(len(distinct))]) if len(distinct) <= SHORT else distinct[:0]
+    if len(distinct) < len(sequence):
         order = np.argsort(sequence, kind="stable")
         ranked = sequence[order]
         fresh = np.r_[True, ranked[1:] != ranked[:-1]]
@@ -103,7 +113,7 @@ def order_sketches(sequence: np.ndarray) -> list[int]:
     keys = np.arange(SKETCHES, dtype=np.uint64)
     for column in in_order.T:
         keys = scramble(keys + column)
-    return keys.astype(np.int64).tolist()
+    return np.r_[keys, single].astype(np.int64).tolist()
 
 
 def shingle_profile(sequence: np.ndarray, longs: int = PROFILE_LONGS) -> dict:
@@ -315,8 +325,7 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     def rarest(words: bytes) -> tuple[list[int], dict]:
         sequence = own_shingles(words)
         distinct = np.unique(sequence)
-        first = int(len(distinct) * (1 - SIMILARITY) + 1e-6) + 1
-        order = np.lexsort((distinct, common[distinct % np.uint64(COUNTERS)]))[:first]
+        order = np.lexsort((distinct, common[distinct % np.uint64(COUNTERS)]))[: n_decisive(len(distinct))]
         return distinct[order].astype(np.int64).tolist(), shingle_profile(sequence, FINE_LONGS)
 
     def per_batch(rows: dict) -> dict:
