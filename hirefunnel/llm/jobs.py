@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirefunnel.llm import compression_language, host_rules, kernel_quality, linked_credentials, order_minhash
-from hirefunnel.llm import poisson_mix, shared_prefix_bpe, vector_blocks, web_archive, word_pieces
+from hirefunnel.llm import compression_language, host_rules, importance_resampling, kernel_quality, linked_credentials
+from hirefunnel.llm import order_minhash, phrase_mining, poisson_mix, shared_prefix_bpe, toxicity, vector_blocks, web_archive
+from hirefunnel.llm import word_pieces
 from hirefunnel.sources.session import new_run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -71,3 +72,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled mix of the documents' sources in which small sources are repeated and large ones thinned."""
     docs = table(spark, folder, "documents")
     return poisson_mix.mix_sources(docs, poisson_mix.smoothed_weights(docs))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep company most."""
+    return phrase_mining.mine_phrases(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the learned chance that it is toxic, with a fifth of the labels held out."""
+    return toxicity.score_held_out(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its weight toward the ``benchmark`` texts and, for the drawn twentieth, its rank."""
+    return importance_resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
