@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions import uuid_v1_time
-from hirefunnel.operators import approx, forecast, marks, model, quality, reports, synthetic
+from hirefunnel.operators import approx, attribution, forecast, marks, model, quality, reports, synthetic
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.schema import CLICK, EVENT_TYPES, QUALIFIED, UNQUALIFIED
 from hirefunnel.sources.session import use_utc
-from hirefunnel.sources.tables import read_fact_history, read_job, read_publishers, read_tracking
+from hirefunnel.sources.tables import read_fact_history, read_job, read_publishers, read_tracking, read_visitors
 
 
 def _events(spark: SparkSession, data_dir: str, types=EVENT_TYPES) -> DataFrame:
@@ -210,3 +210,20 @@ def publisher_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_daily_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and day: spend beside its trailing daily average."""
     return reports.campaign_daily_pacing(_events(spark, data_dir, [CLICK]))
+
+
+def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: traffic, spend and the applications of visitors who clicked its ads last."""
+    events = _events(spark, data_dir, attribution.ATTRIBUTED_TYPES)
+    return attribution.last_click_attribution(events, read_visitors(spark, data_dir))
+
+
+def job_funnel_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: the median time from a visitor's click to their application within a day."""
+    events = _events(spark, data_dir, attribution.ATTRIBUTED_TYPES)
+    return attribution.job_funnel_latency(events, read_visitors(spark, data_dir))
+
+
+def publisher_hourly_bot_bursts(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+    """Publisher hours in which one campaign and job draws far more clicks than usual."""
+    return quality.publisher_hourly_bot_bursts(_events(spark, data_dir, [CLICK]), factor)

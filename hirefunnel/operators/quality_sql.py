@@ -57,6 +57,19 @@ s AS (SELECT *, avg(clicks) OVER (PARTITION BY publisher_id) AS mean_clicks,
 SELECT * FROM s WHERE clicks > mean_clicks + 3 * stddev_clicks
 """
 
+PUBLISHER_HOURLY_BOT_BURSTS_SQL = f"""
+WITH p AS (
+  SELECT publisher_id, CAST(event_time AS DATE) AS dates, CAST(hour(event_time) AS INTEGER) AS hours,
+         campaign_id, job_id, count(*) AS pair_clicks
+  FROM ({CLEAN_EVENTS_SQL}) WHERE custom_track = 'click' GROUP BY ALL),
+h AS (SELECT *, CAST(sum(pair_clicks) OVER w AS BIGINT) AS hour_clicks,
+             row_number() OVER (PARTITION BY publisher_id, dates, hours ORDER BY pair_clicks DESC, campaign_id, job_id) AS place
+      FROM p WINDOW w AS (PARTITION BY publisher_id, dates, hours))
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, avg(pair_clicks) OVER (PARTITION BY publisher_id) AS mean_peak FROM h WHERE place = 1)
+WHERE pair_clicks > 5 * mean_peak
+"""
+
 FACT_DUPLICATE_BUCKETS_SQL = """
 WITH v AS (SELECT *, count(*) AS copies FROM fact_history GROUP BY ALL)
 SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,

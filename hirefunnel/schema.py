@@ -48,6 +48,9 @@ PUBLISHER_SCHEMA = StructType(
     ]
 )
 
+# The visitor behind each logged event that the site could tell one for.
+VISITOR_SCHEMA = StructType([StructField("create_time", StringType()), StructField("visitor_id", LongType())])
+
 # The hourly warehouse fact, columns in the order the warehouse stores them.
 FACT_SCHEMA = StructType(
     [

@@ -8,7 +8,7 @@ deep inside a scan.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirefunnel.schema import FACT_SCHEMA, JOB_SCHEMA, PUBLISHER_SCHEMA, TRACKING_SCHEMA
+from hirefunnel.schema import FACT_SCHEMA, JOB_SCHEMA, PUBLISHER_SCHEMA, TRACKING_SCHEMA, VISITOR_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +65,11 @@ def read_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "master_publisher"), PUBLISHER_SCHEMA)
 
 
+def read_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors behind logged events."""
+    return read_declared(spark, table_path(data_dir, "event_visitor"), VISITOR_SCHEMA)
+
+
 def read_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact as an earlier loader left it."""
     return read_declared(spark, table_path(data_dir, "fact_history"), FACT_SCHEMA)

@@ -3,7 +3,7 @@
 import os
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["tracking", "job", "master_publisher", "fact_history"]
+TABLES = ["tracking", "job", "master_publisher", "fact_history", "event_visitor"]
 
 
 def data_dir(name: str) -> str:

@@ -7,7 +7,7 @@ from tables import data_dir, duck
 from support import assert_same_rows, duck_rows
 
 from hirefunnel.jobs import reports as jobs
-from hirefunnel.operators import marks_sql, quality_sql, reports_sql
+from hirefunnel.operators import attribution_sql, marks_sql, quality_sql, reports_sql
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -31,6 +31,9 @@ CASES = [
     (jobs.unknown_publisher_events, quality_sql.UNKNOWN_PUBLISHER_EVENTS_SQL),
     (jobs.event_type_mix, quality_sql.EVENT_TYPE_MIX_SQL),
     (jobs.click_spike_detection, quality_sql.CLICK_SPIKE_DETECTION_SQL),
+    (jobs.publisher_hourly_bot_bursts, quality_sql.PUBLISHER_HOURLY_BOT_BURSTS_SQL),
+    (jobs.last_click_attribution, attribution_sql.LAST_CLICK_ATTRIBUTION_SQL),
+    (jobs.job_funnel_latency, attribution_sql.JOB_FUNNEL_LATENCY_SQL),
     (jobs.fact_duplicate_buckets, quality_sql.FACT_DUPLICATE_BUCKETS_SQL),
     (jobs.fact_reconciliation, quality_sql.FACT_RECONCILIATION_SQL),
     (jobs.source_mark, marks_sql.SOURCE_MARK_SQL),
