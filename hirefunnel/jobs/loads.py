@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions import parse_event_time
+from hirefunnel.operators.mart import MART_COLUMNS
 from hirefunnel.operators.prepare import default_bid
 from hirefunnel.operators.validation import classify_rows
-from hirefunnel.plans import backfill, incremental
+from hirefunnel.plans import backfill, incremental, upkeep
 from hirefunnel.schema import DEFAULTED_IDS, FACT_COLUMNS, TRACKING_COLUMNS
 from hirefunnel.sources import log_store, scans
 from hirefunnel.sources.session import given_utc, new_run_dir, new_table_name, use_utc
@@ -66,6 +67,25 @@ def etl_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([report], CYCLE_SCHEMA)
 
 
+def warehouse_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the warehouse after repeated slices were dropped and split hours merged."""
+    use_utc(spark)
+    table, run_dir = _warehouse_from_history(spark, data_dir, "warehouse")
+    upkeep.repair_warehouse(spark, table, run_dir)
+    return read_table(spark, table)
+
+
+def dashboard_data_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's daily figures and running totals, from a refreshed and repaired copy of the warehouse."""
+    use_utc(spark)
+    table, run_dir = _warehouse_from_history(spark, data_dir, "warehouse")
+    job, mart = read_job(spark, data_dir), new_table_name("dashboard_mart")
+    incremental.incremental_refresh(spark, read_tracking(spark, data_dir), job, table, run_dir)
+    upkeep.repair_warehouse(spark, table, run_dir)
+    upkeep.refresh_mart(spark, table, job, mart, run_dir)
+    return read_table(spark, mart, MART_COLUMNS)
+
+
 def rebuild_dates(
     spark: SparkSession, data_dir: str, from_date: str = "2026-05-04", to_date: str = "2026-05-10"
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from hirefunnel.operators.marks import target_mark
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.operators.warehouse import hourly_fact
 from hirefunnel.schema import FACT_COLUMNS, TRACKING_COLUMNS
+from hirefunnel.sources.event_log import on_dates
 from hirefunnel.sources.session import collected_utc, given_utc, new_table_name
 from hirefunnel.sources.warehouse import (
     create_mark_table,
@@ -70,7 +71,7 @@ def refresh_rows(
 
     Rows are computed from all events of those dates, whenever they arrived.
     """
-    events = counted_events(tracking, from_date=first, to_date=last)
+    events = counted_events(on_dates(tracking, first, last, only), from_date=first, to_date=last)
     if only is not None:
         events = events.where(F.to_date("event_time").isin(list(only)))
     return in_date_range(hourly_fact(events, job, "bucket"), first, last)
@@ -94,6 +95,11 @@ def log_fingerprint(tracking: DataFrame) -> DataFrame:
     )
 
 
+def owned_rows(tracking: DataFrame, first: dt.date) -> DataFrame:
+    """Log rows that may be dated ``first`` or later: their stored text sorts at or after that date's."""
+    return on_dates(tracking, first).where(F.col("ts") >= F.lit(first.isoformat()))
+
+
 def warehouse_mark(spark: SparkSession, table: str) -> dt.datetime:
     """The warehouse's latest ``updated_at``, or the early default."""
     return collected_utc(target_mark(spark.table(table)).first()[0])
@@ -159,15 +165,17 @@ def incremental_refresh(
     Returns the number of rows written. With ``mark_table``, the log's
     source mark is stored there after the write succeeds.
     """
-    source = tracking.agg(
-        F.max(parse_event_time("ts")).alias("source_mark"), F.count(F.lit(1)).alias("rows")
-    ).first()
-    if source["source_mark"] is None:
-        log.info("no new data: the log holds no parsable event time")
-        return 0
     if mark is None:
         mark = warehouse_mark(spark, table)
     first = first_owned_date(mark, lookback)
+    latest = F.max(parse_event_time("ts")).alias("source_mark")
+    source = owned_rows(tracking, first).agg(latest, F.count(F.lit(1)).alias("rows")).first()
+    if source["source_mark"] is None:
+        # Nothing on the owned dates; an older event still tells a quiet log from an empty one.
+        source = tracking.agg(latest, F.lit(0).alias("rows")).first()
+    if source["source_mark"] is None:
+        log.info("no new data: the log holds no parsable event time")
+        return 0
     staging, location, rows = stage_dates(spark, tracking, job, run_dir, first)
     replace_dates(spark, table, staging, location, first)
     if mark_table is not None:
@@ -199,6 +207,7 @@ def plan_cycle(
     mark_table: str,
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
     name: str = LOAD_NAME,
+    newer_only: bool = True,
 ) -> CyclePlan:
     """Compare the log with the last committed cycle (or the warehouse when there is none).
 
@@ -210,7 +219,9 @@ def plan_cycle(
     owned dates whose fingerprint changed. A cycle has new data when the
     log's latest event time passed the stored mark or an owned date changed
     (its events may all be older, or a skewed future time may hold the mark).
-    A NULL source mark with no changed date is never new data.
+    A NULL source mark with no changed date is never new data. Without
+    ``newer_only``, any event on an owned date is new data to the first cycle,
+    even one older than the warehouse's mark.
     """
     state = stored_mark(spark, mark_table, name)
     if state is None:
@@ -218,10 +229,7 @@ def plan_cycle(
         owned_from = first_owned_date(target, lookback)
     else:
         target, owned_from = collected_utc(state["mark"]), state["owned_from"]
-    # Only rows dated on or after the first owned date matter; their stored text sorts at
-    # or after that date's text, so the scan can skip the rest.
-    owned_rows = tracking.where(F.col("ts") >= F.lit(owned_from.isoformat()))
-    by_date = log_fingerprint(owned_rows).collect()
+    by_date = log_fingerprint(owned_rows(tracking, owned_from)).collect()
     times = [collected_utc(r["latest"]) for r in by_date if r["latest"] is not None]
     if times:
         src = max(times)
@@ -238,12 +246,15 @@ def plan_cycle(
             if r["dates"] is not None and r["dates"] >= owned_from
         }
         dirty = sorted(d for d in set(before) | set(now) if before.get(d) != now.get(d))
-    has_new = bool(dirty) or (src is not None and src > target)
     fingerprints = [
         (r["dates"], r["rows"], r["digest"])
         for r in by_date
         if r["dates"] is not None and r["dates"] >= owned_from
     ]
+    if newer_only or state is not None:
+        has_new = bool(dirty) or (newer_only and src is not None and src > target)
+    else:
+        has_new = bool(fingerprints)
     return CyclePlan(src, target, has_new, owned_from, rows, fingerprints, dirty)
 
 
@@ -286,13 +297,14 @@ def run_cycle(
     run_dir: str,
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
     name: str = LOAD_NAME,
+    newer_only: bool = True,
 ) -> dict:
     """One load cycle: decide, and when the log is newer stage, publish and commit.
 
     Prints the cycle's duration, as an operator watching the loop expects.
     """
     started = time.perf_counter()
-    plan = plan_cycle(spark, tracking, table, mark_table, lookback, name)
+    plan = plan_cycle(spark, tracking, table, mark_table, lookback, name, newer_only)
     rows = 0
     if plan.has_new_data:
         rows = publish_cycle(spark, tracking, job, table, run_dir, plan)
@@ -323,11 +335,13 @@ def poll(
     """Run cycles, waiting ``interval_seconds`` between them, until one finds no new data.
 
     ``read_log`` returns the log as it is now, so each cycle sees what has
-    arrived since the last one.
+    arrived since the last one. New data are events that no earlier cycle has
+    loaded, whatever their time. A quiet cycle ends this call, not the watch: call
+    again when more may have arrived.
     """
     reports = []
     while max_cycles is None or len(reports) < max_cycles:
-        report = run_cycle(spark, read_log(), job, table, mark_table, run_dir, lookback)
+        report = run_cycle(spark, read_log(), job, table, mark_table, run_dir, lookback, newer_only=False)
         reports.append(report)
         if not report["has_new_data"]:
             break

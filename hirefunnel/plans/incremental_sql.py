@@ -5,7 +5,7 @@ not own, plus the recomputed rows it does.
 """
 
 from hirefunnel.operators.metrics_sql import HOURLY_FACT_BUCKET_FRESHNESS_SQL, _merged
-from hirefunnel.operators.prepare_sql import CLEAN_EVENTS_SQL
+from hirefunnel.operators.prepare_sql import CLEAN_EVENTS_SQL, EVENT_TIME_SQL
 
 _HISTORY = """
 SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id,
@@ -65,3 +65,35 @@ SELECT m.source_mark, m.target_mark, d.has_new_data,
             ELSE 0 END AS rows_written
 FROM m, d
 """
+
+
+def repaired_sql(fact: str) -> str:
+    """The rows of ``fact`` with repeated loads dropped and split hours merged."""
+    key = "job_id, dates, hours, publisher_id, campaign_id, group_id"
+    return f"""
+    SELECT * FROM ({fact}) WHERE dates IS NULL OR hours IS NULL
+    UNION ALL
+    SELECT job_id, dates, hours, publisher_id, min(company_id), campaign_id, group_id,
+           CAST(sum(disqualified_application) AS BIGINT), CAST(sum(qualified_application) AS BIGINT),
+           CAST(sum(conversion) AS BIGINT), CAST(sum(clicks) AS BIGINT),
+           CASE WHEN count(*) = 1 THEN max(bid_set) WHEN sum(clicks) <> 0 THEN sum(spend_hour) / sum(clicks) END,
+           CAST(sum(spend_hour) AS BIGINT), max(updated_at), min(sources)
+    FROM (SELECT DISTINCT * FROM ({fact}) WHERE dates IS NOT NULL AND hours IS NOT NULL) GROUP BY {key}
+    """
+
+
+WAREHOUSE_HISTORY_REPAIR_SQL = repaired_sql(_HISTORY)
+
+DASHBOARD_DATA_MART_SQL = f"""
+WITH w AS (SELECT * FROM ({repaired_sql(INCREMENTAL_REFRESH_SQL)})),
+d AS (SELECT job_id, dates, coalesce(sum(clicks), 0) AS clicks, coalesce(sum(spend_hour), 0) AS spend,
+             coalesce(sum(conversion), 0) AS conversion, coalesce(sum(qualified_application), 0) AS qualified,
+             coalesce(sum(disqualified_application), 0) AS disqualified
+      FROM w WHERE dates IS NOT NULL GROUP BY job_id, dates)
+SELECT d.job_id, d.dates, j.company_id, j.title, d.clicks, d.spend, d.conversion, d.qualified, d.disqualified,
+       sum(d.clicks) OVER t, sum(d.spend) OVER t, sum(d.qualified + d.disqualified) OVER t
+FROM d LEFT JOIN job j ON j.id = d.job_id
+WINDOW t AS (PARTITION BY d.job_id ORDER BY d.dates)
+"""
+
+LOG_BY_EVENT_DATE_SQL = f"SELECT *, CAST({EVENT_TIME_SQL} AS DATE) AS event_date FROM tracking"

@@ -17,6 +17,8 @@ CASES = [
     (loads.incremental_refresh, incremental_sql.INCREMENTAL_REFRESH_SQL),
     (loads.etl_cycle, incremental_sql.ETL_CYCLE_SQL),
     (loads.rebuild_dates, incremental_sql.REBUILD_DATES_SQL),
+    (loads.warehouse_history_repair, incremental_sql.WAREHOUSE_HISTORY_REPAIR_SQL),
+    (loads.dashboard_data_mart, incremental_sql.DASHBOARD_DATA_MART_SQL),
     (loads.warehouse_partitioned_scan, incremental_sql.WAREHOUSE_PARTITIONED_SCAN_SQL),
     (loads.event_time_from_uuid, backfill_sql.EVENT_TIME_FROM_UUID_SQL),
     (loads.fill_missing_event_time, backfill_sql.FILL_MISSING_EVENT_TIME_SQL),
