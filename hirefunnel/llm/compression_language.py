@@ -6,18 +6,15 @@ Long texts are compressed in blocks, so that a document's own earlier text never
 outweighs the dictionary. Where the two best sizes lie closer than
 ``MIN_MARGIN``, the guess is marked as not ``confident``.
 
-The dictionaries take at most ``DICTIONARY_DOCS`` labelled documents a language,
-the first ``SAMPLE_CHARS`` characters of each, and ``DICTIONARY_BYTES`` in all.
-Where that is too little, the longest samples are cut to equal lengths, so that
-every sampled document counts. Everything else covers all data.
+The dictionaries take ``DICTIONARY_DOCS`` labelled documents a language, whole
+texts. Everything else covers all data.
 
 Defined cases: a null text, or one without a letter, is ``und`` with score 0; so
 is every text when nothing is labelled. Ties go to the language first in
 alphabetical order. Repeated rows are returned as often as they occur.
 """
 
-import re
-
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,38 +22,25 @@ from pyspark.sql import functions as F
 from hirefunnel.llm.common import crc_remainder, map_batches
 
 UNDETERMINED = "und"
-DICTIONARY_DOCS = 200
-DICTIONARY_BYTES = 100_000
-SAMPLE_CHARS = 5000
+DICTIONARY_DOCS = 40
 BLOCK_BYTES = 4096
 LEVEL = 3
 MIN_MARGIN = 0.02
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+NOT_IN_WORDS = regex.compile(r"[^\p{L}\p{M}]+")  # marks are parts of letters in many scripts
 PREDICTED = "doc_id long, lang_pred string, score double, confident boolean"
 
 
 def letters_only(text: str) -> bytes:
-    """Lower-case words with single spaces: what tells languages apart."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
-
-
-def join_samples(samples: list[bytes], size: int) -> bytes:
-    """The start of every sample and a space: short ones whole, the others cut to equal lengths that fit into ``size``."""
-    longest = left = size
-    for i, n in enumerate(sorted(len(s) + 1 for s in samples)):
-        share = left // (len(samples) - i)
-        if n > share:
-            longest = share
-            break
-        left -= n
-    return b"".join(s[: longest - 1] + b" " for s in samples)
+    """Lower-case words with single spaces: what tells languages apart. Nothing for a text without a letter."""
+    return b"" if not LETTER.search(text) else NOT_IN_WORDS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
 
 
 def learn_dictionaries(labelled: DataFrame, id_col="doc_id", text_col="text", lang_col="lang") -> dict[str, bytes]:
     """Sample text per language, from the documents first in a fixed random order of ids."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"))
     rows = (
-        labelled.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"))
+        labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
         .where("lang IS NOT NULL AND text IS NOT NULL")
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= DICTIONARY_DOCS)
@@ -66,7 +50,7 @@ def learn_dictionaries(labelled: DataFrame, id_col="doc_id", text_col="text", la
     samples: dict[str, list[bytes]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(letters_only(row["text"]))
-    return {lang: join_samples(found, DICTIONARY_BYTES) for lang, found in samples.items()}
+    return {lang: b" ".join(found) for lang, found in samples.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col="doc_id", text_col="text") -> DataFrame:

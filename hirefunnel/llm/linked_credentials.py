@@ -20,7 +20,11 @@ are scanned and returned as often as they occur.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirefunnel.llm.common import durable
+from hirefunnel.operators.joins import join_lookup
+
 SCOPE = 300
+BLOCK_CHARS = 4096  # of a text that is put together again after masking
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 # kind, pattern, and the group that must have at least so many characters
 KINDS = [
@@ -110,31 +114,53 @@ def credential_summary(docs: DataFrame, id_col="doc_id") -> DataFrame:
     )
 
 
+def merged_spans(found: DataFrame) -> DataFrame:
+    """``start`` and ``end`` of each text's findings, overlapping ones as one; texts are named by ``digest``."""
+    spans = found.select("digest", F.explode("findings").alias("f")).select("digest", "f.start", "f.end")
+    in_order = Window.partitionBy("digest").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") >= before, F.lit(True)).cast("long")
+    numbered = spans.withColumn("opens", opens).withColumn("number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("digest", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
+def masked_texts(texts: DataFrame, spans: DataFrame, mask: str) -> DataFrame:
+    """``digest`` and ``masked`` of each text with its spans replaced.
+
+    Texts are cut into blocks once and put together once, so the work is linear
+    even where a text is full of findings.
+    """
+    blocks = texts.select("digest", F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))).alias("block", "part"))
+    each = F.explode(F.sequence(F.expr(f"start div {BLOCK_CHARS}"), F.expr(f"(end - 1) div {BLOCK_CHARS}")).cast("array<int>"))
+    within = lambda place: (F.col(place) - F.col("block") * BLOCK_CHARS).cast("int")
+    cut = F.struct(F.greatest(within("start"), F.lit(0)).alias("start"), F.least(within("end"), F.lit(BLOCK_CHARS)).alias("end"), (within("start") >= 0).alias("opens"))
+    cuts = spans.withColumn("block", each).groupBy("digest", "block").agg(F.array_sort(F.collect_list(cut)).alias("cuts"))
+    begin = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
+    between = lambda a, b: F.substring(F.col("part"), a + 1, b - a)
+    masked = F.aggregate(
+        "cuts",
+        begin,
+        lambda s, c: F.struct(F.concat(s["kept"], between(s["at"], c["start"]), F.when(c["opens"], mask).otherwise("")).alias("kept"), c["end"].alias("at")),
+        lambda s: F.concat(s["kept"], between(s["at"], F.lit(BLOCK_CHARS))),
+    )
+    done = blocks.join(cuts, ["digest", "block"], "left").withColumn("part", F.when(F.col("cuts").isNull(), F.col("part")).otherwise(masked))
+    together = F.array_sort(F.collect_list(F.struct("block", "part")))
+    return done.groupBy("digest").agg(F.array_join(F.transform(together, lambda b: b["part"]), "").alias("masked"))
+
+
 def redact_credentials(docs: DataFrame, text_col="text", mask="[secret]") -> DataFrame:
     """``docs`` with every finding in its text replaced by ``mask``; overlapping findings become one.
 
     Findings are matched to documents by the text's digest, once per distinct
-    text, so neither ids nor repeated rows matter.
+    text, so neither ids nor repeated rows matter. Only texts with findings move.
     """
-    digest = lambda: F.md5(text_col)
-    found = (
-        scan_credentials(docs.select(text_col, digest().alias("_text_digest")), ["_text_digest"], text_col)
-        .where(F.size("findings") > 0)
-        .groupBy("_text_digest")
-        .agg(F.min("findings").alias("_findings"))
-    )
-    text = F.col(text_col)
-    # Kept so far, and where the rest of the text begins.
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("long").alias("at"))
-    between = lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))
-    masked = F.aggregate(
-        "_findings",
-        start,
-        lambda s, f: F.struct(
-            F.when(f["start"] >= s["at"], F.concat(s["kept"], between(s["at"], f["start"]), F.lit(mask))).otherwise(s["kept"]).alias("kept"),
-            F.greatest(s["at"], f["end"]).alias("at"),
-        ),
-        lambda s: F.concat(s["kept"], between(s["at"], F.length(text).cast("long"))),
-    )
-    joined = docs.withColumn("_text_digest", digest()).join(found, "_text_digest", "left")
-    return joined.withColumn(text_col, F.when(F.col("_findings").isNull(), text).otherwise(masked)).select(docs.columns)
+    digest = F.md5(text_col)
+    scanned = scan_credentials(docs.select(text_col, digest.alias("digest")), ["digest"], text_col).where(F.size("findings") > 0)
+    found = durable(scanned.groupBy("digest").agg(F.min("findings").alias("findings")))
+    rows = docs.select(F.struct("*").alias("doc"), digest.alias("digest"))
+    marked = join_lookup(rows, found.select("digest", F.lit(True).alias("found")), "digest")
+    touched = marked.where("found")
+    texts = touched.groupBy("digest").agg(F.min(F.col("doc")[text_col]).alias("text"))
+    masked = touched.join(masked_texts(texts, merged_spans(found), mask), "digest")
+    replaced = masked.select(F.col("doc").withField(f"`{text_col}`", F.col("masked")).alias("doc"))
+    return marked.where("found IS NULL").select("doc").union(replaced).select("doc.*")

@@ -90,12 +90,35 @@ def test_languages_are_told_apart(spark):
     assert held_out and sum(r.lang_pred == truth[r.doc_id] for r in held_out) >= 0.95 * len(held_out)
 
 
-def test_every_sampled_text_is_in_the_dictionary(spark):
-    marks = [chr(97 + i // 26) + chr(97 + i % 26) + "mark" for i in range(60)]
-    rows = [(i, f"{mark} " + "filler " * 1000, "aa") for i, mark in enumerate(marks)] + [(100, "short", "aa")]
+def test_dictionaries_hold_whole_texts(spark):
+    texts = [" ".join(words(i, 5000)) for i in range(3)]
+    rows = [(i, t, "aa") for i, t in enumerate([*texts, None, "½ ②"])]
     found = compression_language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))["aa"]
-    assert 99_000 < len(found) <= compression_language.DICTIONARY_BYTES
-    assert {*marks, "short"} <= set(found.decode().split())
+    assert Counter(found.decode().split()) == Counter(" ".join(texts).split())
+
+
+def test_letters_are_told_by_their_class(spark):
+    assert compression_language.letters_only("Eins½ ②, हिन्दी_3").decode() == "eins हिन्दी"
+    rows = [(1, "½ ²", None), (2, "①", None), (3, "\u0301", None), (4, "ह", None), (5, "a text", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = compression_language.identify_languages(docs, compression_language.learn_dictionaries(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "und", 4: "aa", 5: "aa"}
+
+
+def test_language_is_that_of_the_smallest_size(spark):
+    """Each text compressed with each dictionary in a plain loop."""
+    import zstandard
+
+    dictionaries = {k: " ".join(words(n, 400)).encode() for n, k in enumerate(["aa", "bb", "cc"])}
+    texts = [" ".join(words(n % 3, 400)[n : n + 30]) for n in range(30)]
+
+    def size(text, dictionary):
+        own = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(level=3, dict_data=own, write_content_size=False, write_dict_id=False).compress(text.encode()))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in compression_language.identify_languages(docs, dictionaries).collect()}
+    assert found == {i: min(dictionaries, key=lambda k: size(t, dictionaries[k])) for i, t in enumerate(texts)}
 
 
 def test_texts_without_letters_have_no_language(spark):
