@@ -80,6 +80,11 @@ def n_decisive(n_distinct: int) -> int:
     return int(n_distinct * (1 - SIMILARITY) + 1e-6) + 1
 
 
+def n_leading(n_distinct: int) -> int:
+    """How many of those include one that a similar text with at least as many distinct shingles has among its decisive ones."""
+    return int(n_distinct * (1 - 2 * SIMILARITY / (1 + SIMILARITY)) + 1e-6) + 1
+
+
 def order_sketches(sequence: np.ndarray) -> list[int]:
     """One number per random order: the smallest shingles as they follow each other in the text.
 
@@ -303,10 +308,12 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
 
     With the distinct shingles of all texts in one order, the first that two
     similar texts share has most of either text behind it, so only the first
-    fifth or so of each text can hold it. Rare shingles come first, by counters
-    that several shingles may use: that makes some look more common, which costs
-    time but no pair. Of each shingle's texts, those of its largest class don't
-    meet each other.
+    fifth or so of each text can hold it, and only the first ninth of the one with
+    fewer shingles. Rare shingles come first, by counters that several shingles
+    may use: that makes some look more common, which costs time but no pair. So
+    texts made from one template, each with over a ninth of its own, don't meet
+    by the template. Of each shingle's texts, those of its largest class don't
+    meet each other. Profiles are looked up for the pairs that remain.
     """
 
     def own_shingles(words: bytes) -> np.ndarray:
@@ -322,29 +329,42 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     common = np.zeros(COUNTERS, np.int64)
     common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
 
-    def rarest(words: bytes) -> tuple[list[int], dict]:
+    def rarest(words: bytes) -> tuple[list[int], int, int, dict]:
         sequence = own_shingles(words)
         distinct = np.unique(sequence)
         order = np.lexsort((distinct, common[distinct % np.uint64(COUNTERS)]))[: n_decisive(len(distinct))]
-        return distinct[order].astype(np.int64).tolist(), shingle_profile(sequence, FINE_LONGS)
+        return distinct[order].astype(np.int64).tolist(), n_leading(len(distinct)), len(distinct), shingle_profile(sequence, FINE_LONGS)
 
     def per_batch(rows: dict) -> dict:
-        found = [rarest(w) for w in rows["words"]]
-        return {"text_key": rows["text_key"], "class_key": rows["class_key"], "rarest": [f[0] for f in found], "profile": [f[1] for f in found]}
+        columns = zip(*map(rarest, rows["words"])) if rows["words"] else ((), (), (), ())
+        return {"text_key": rows["text_key"], "class_key": rows["class_key"], **dict(zip(("rarest", "leading", "size", "profile"), columns))}
+
+    kind = "text_key binary, class_key binary, rarest array<long>, leading int, size long, profile struct<length: long, distinct: long, bits: array<long>>"
+    sized = stored(map_batches(texts, lambda: per_batch, kind))
+    held = compact(sized.select("text_key", "class_key", "leading", "size", F.posexplode("rarest").alias("place", "shingle")))
+    met = compact(shingle_pairs(held))
+    profiles = lambda side: sized.select(F.col("text_key").alias(side), F.col("profile").alias(f"profile_{side}"))
+    alike = join_lookup(join_lookup(met, profiles("a"), "a"), profiles("b"), "b")
+    return alike.where(may_be_similar(F.col("profile_a"), F.col("profile_b"), longs=FINE_LONGS)).select(met.columns)
 
-    kind = "text_key binary, class_key binary, rarest array<long>, profile struct<length: long, distinct: long, bits: array<long>>"
-    held = compact(map_batches(texts, lambda: per_batch, kind).select("text_key", "class_key", "profile", F.posexplode("rarest").alias("place", "shingle")))
+
+def shingle_pairs(held: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that share a shingle where similar texts would.
+
+    ``held`` has a row for each text and decisive shingle, with its ``place`` among them.
+    """
     by_class = held.groupBy("shingle", "class_key").agg(F.count("*").alias("n"))
     largest = by_class.groupBy("shingle").agg(F.max_by("class_key", F.struct("n", "class_key")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     held = compact(join_lookup(held, largest.drop("classes"), "shingle", how="inner"))
-    text = F.struct("text_key", "class_key", "place", "profile")
-    x = held.where("class_key <> largest").select("shingle", text.alias("x"))
-    y = held.select(F.col("shingle").alias("other"), text.alias("y"), (F.col("class_key") == F.col("largest")).alias("in_largest"))
-    differ = (F.col("x.class_key") != F.col("y.class_key")) & (F.col("in_largest") | (F.col("x.text_key") < F.col("y.text_key")))
-    distinct = lambda side: F.col(f"{side}.profile.distinct")
-    behind = F.least(distinct("x") - F.col("x.place"), distinct("y") - F.col("y.place"))
-    enough = behind * (1 + SIMILARITY) >= (distinct("x") + distinct("y")) * SIMILARITY - 1e-6
-    met = x.join(y, (F.col("shingle") == F.col("other")) & differ & enough & may_be_similar(F.col("x.profile"), F.col("y.profile"), longs=FINE_LONGS))
+    text = F.struct("size", "text_key", "class_key", "place")
+    others = F.col("class_key") != F.col("largest")
+    smaller = held.where(F.col("place") < F.col("leading")).select("shingle", text.alias("x"), others.alias("x_other"))
+    larger = held.select(F.col("shingle").alias("other"), text.alias("y"), others.alias("y_other"))
+    in_order = F.struct("x.size", "x.text_key") < F.struct("y.size", "y.text_key")
+    behind = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = behind * (1 + SIMILARITY) >= (F.col("x.size") + F.col("y.size")) * SIMILARITY - 1e-6
+    meet = lambda x, y: x.join(y, (F.col("shingle") == F.col("other")) & in_order & (F.col("x.class_key") != F.col("y.class_key")) & enough)
+    met = meet(smaller.where("x_other"), larger).union(meet(smaller.where("NOT x_other"), larger.where("y_other")))
     return met.select(*in_key_order(F.col("x"), F.col("y"))).distinct()
 
 
@@ -374,8 +394,8 @@ def keep_one_per_class(docs: DataFrame, id_col="doc_id", text_col="text") -> Dat
     kept = durable(
         named.groupBy("class_key", "doc_id", "digest").agg(F.count("*").alias("n")).groupBy("class_key").agg(F.min(F.struct(row.alias("row"), "n")).alias("one")).select("one.*")
     )
-    keyed = docs.where(F.col(text_col).isNotNull()).withColumn("_row", F.struct(F.col(id_col).cast("long").alias("doc_id"), F.md5(text_col).alias("digest")))
-    chosen = join_lookup(keyed, kept.select(F.col("row").alias("_row")), "_row", how="left_semi")
+    keyed = docs.where(F.col(text_col).isNotNull()).select(F.struct("*").alias("doc"), F.struct(F.col(id_col).cast("long").alias("doc_id"), F.md5(text_col).alias("digest")).alias("row"))
+    chosen = join_lookup(keyed, kept.select("row"), "row", how="left_semi")
     if not kept.where("n > 1").isEmpty():
-        chosen = chosen.dropDuplicates(["_row"])
-    return chosen.select(docs.columns).union(docs.where(F.col(text_col).isNull()))
+        chosen = chosen.dropDuplicates(["row"])
+    return chosen.select("doc.*").union(docs.where(F.col(text_col).isNull()))

@@ -2,7 +2,7 @@
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kind int, row string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kind int, row string, _row string"
 
 
 def words(seed: int, n: int, alphabet: str = "abcdefgh") -> list[str]:
@@ -26,7 +26,7 @@ def odd_documents(spark, texts=()):
         (9, "é中🎉 <|endoftext|> it's  done\r\n", "fr", None),
         *[(100 + i, t, "en", "a") for i, t in enumerate(texts)],
     ]
-    return spark.createDataFrame([(i, t, lang, s, len(t or ""), "s", 1, "r") for i, t, lang, s in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, lang, s, len(t or ""), "s", 1, "r", "r") for i, t, lang, s in rows], SCHEMA)
 
 
 def empty_documents(spark):
