@@ -71,23 +71,28 @@ def likely_runs(words: Words, own: np.uint64, width: int, tables: list[np.ndarra
 
 
 def frequent_bits(docs: DataFrame, width: int, tables: list[np.ndarray], min_count: int) -> np.ndarray:
-    """The bit table of all fingerprints of ``width`` words that occur ``min_count`` times."""
+    """The bit table of all fingerprints of ``width`` words that occur ``min_count`` times.
+
+    Half of each fingerprint travels. Runs that share it are counted together,
+    which can only let a rare one through.
+    """
 
     def per_batch(rows: dict) -> dict:
-        found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        found, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for lang, texts in same_language(rows):
             own = language_number(lang)
             for part in portions(texts):
                 words = find_words(texts[part], WORD_BYTES)
-                distinct, n = np.unique(mixed(words.hashes(likely_runs(words, own, width, tables), width) + own), return_counts=True)
+                fingerprints = mixed(words.hashes(likely_runs(words, own, width, tables), width) + own)
+                distinct, n = np.unique((fingerprints >> np.uint64(32)).astype(np.uint32), return_counts=True)
                 found.append(distinct)
                 counts.append(n)
-        return {"fingerprint": np.concatenate(found).view(np.int64), "n": np.concatenate(counts)}
+        return {"fingerprint": np.concatenate(found).view(np.int32), "n": np.concatenate(counts)}
 
-    counted = map_batches(docs, lambda: per_batch, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS)
+    counted = map_batches(docs, lambda: per_batch, "fingerprint int, n int").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("fingerprint", 32 - TABLE_BITS)
     places = counted.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 6).alias("place"))
-    bits = places.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    bits = places.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {32 - TABLE_BITS}) & 63 as int))")).alias("bits")).toArrow()
     table = np.zeros(1 << TABLE_BITS - 6, np.int64)
     table[bits["place"].to_numpy()] = bits["bits"].to_numpy()
     return table.view(np.uint64)
