@@ -298,8 +298,8 @@ def leader_pairs(members: DataFrame, sweep: int, n_leaders: int) -> DataFrame:
     orders = [F.struct(-F.col("text.company"), "text.text_key"), *(chance(i, "class_key") for i in range(1, n_leaders))]
     sent = members.groupBy("sketch", "class_key").agg(F.min_by(text, own_order).alias("text"))
     leaders = sent.groupBy("sketch").agg(F.array_distinct(F.array(*[F.min_by("text", order) for order in orders])).alias("leaders"))
-    met = sent.join(leaders, "sketch").select("text", F.explode("leaders").alias("leader"))
-    met = met.where((F.col("text.class_key") != F.col("leader.class_key")) & may_be_similar(F.col("text.profile"), F.col("leader.profile")))
+    worth_it = lambda leader: (F.col("text.class_key") != leader["class_key"]) & may_be_similar(F.col("text.profile"), leader["profile"])
+    met = sent.join(leaders, "sketch").select("text", F.explode(F.filter("leaders", worth_it)).alias("leader"))
     return met.select(*in_key_order(F.col("text"), F.col("leader"))).distinct()
 
 
