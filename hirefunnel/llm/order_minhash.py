@@ -30,9 +30,11 @@ smallest document id, which is null if no member has an id.
 
 import hashlib
 import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -320,12 +322,15 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
         with np.errstate(over="ignore"):
             return shingles(np.frombuffer(words, np.uint32))
 
-    def count(rows: dict) -> dict:
-        used = [np.unique(own_shingles(w)) % np.uint64(COUNTERS) for w in rows["words"]]
-        counter, n = np.unique(np.concatenate(used or [np.zeros(0, np.uint64)]), return_counts=True)
-        return {"counter": counter.astype(np.int64), "n": n}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for words in batch["words"].to_pylist():
+                total[np.unique(own_shingles(words) % np.uint64(COUNTERS)).astype(np.int64)] += 1
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": used, "n": total[used]})
 
-    counted = map_batches(texts.select("words"), lambda: count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counted = texts.select("words").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(COUNTERS, np.int64)
     common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
 
