@@ -13,8 +13,8 @@ from hirefunnel.plans import backfill, incremental, upkeep
 from hirefunnel.schema import DEFAULTED_IDS, FACT_COLUMNS, TRACKING_COLUMNS
 from hirefunnel.sources import log_store, scans
 from hirefunnel.sources.session import given_utc, new_run_dir, new_table_name, use_utc
-from hirefunnel.sources.tables import read_fact_history, read_job, read_tracking
-from hirefunnel.sources.warehouse import read_table
+from hirefunnel.sources.tables import read_fact_history, read_job, read_tracking, read_visitors
+from hirefunnel.sources.warehouse import read_table, stored_mark
 
 CYCLE_SCHEMA = "source_mark timestamp, target_mark timestamp, has_new_data boolean, rows_written bigint"
 
@@ -75,6 +75,20 @@ def warehouse_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def warehouse_without_bots(spark: SparkSession, data_dir: str, bot_visitors: tuple = (1, 2, 3)) -> DataFrame:
+    """A refreshed copy of the warehouse, restated without the events of the visitors ``bot_visitors``."""
+    use_utc(spark)
+    table, run_dir = _warehouse_from_history(spark, data_dir, "warehouse")
+    marks = incremental.new_mark_table(spark, run_dir)
+    tracking, job = read_tracking(spark, data_dir), read_job(spark, data_dir)
+    incremental.incremental_refresh(spark, tracking, job, table, run_dir, mark_table=marks)
+    loaded = stored_mark(spark, marks, incremental.LOAD_NAME)
+    if loaded is not None:
+        visitors = read_visitors(spark, data_dir)
+        upkeep.restate_without_visitors(spark, table, tracking, job, visitors, bot_visitors, loaded["owned_from"], run_dir)
+    return read_table(spark, table)
+
+
 def dashboard_data_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's daily figures and running totals, from a refreshed and repaired copy of the warehouse."""
     use_utc(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.functions import uuid_v1_time
-from hirefunnel.operators import approx, attribution, forecast, marks, model, quality, reports, synthetic
+from hirefunnel.operators import approx, attribution, audience, forecast, marks, model, quality, reports, synthetic
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.schema import CLICK, EVENT_TYPES, QUALIFIED, UNQUALIFIED
 from hirefunnel.sources.session import use_utc
@@ -227,3 +227,19 @@ def job_funnel_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_hourly_bot_bursts(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
     """Publisher hours in which one campaign and job draws far more clicks than usual."""
     return quality.publisher_hourly_bot_bursts(_events(spark, data_dir, [CLICK]), factor)
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and day: its different visitors that day, in the last seven days, and so far."""
+    return audience.campaign_reach(_events(spark, data_dir, [CLICK]), read_visitors(spark, data_dir))
+
+
+def company_click_invoices(spark: SparkSession, data_dir: str, window_seconds: int = audience.CHARGE_SECONDS) -> DataFrame:
+    """Per company and month: clicks, those free as repeats, and what the others cost."""
+    events = _events(spark, data_dir, [CLICK])
+    return audience.company_click_invoices(events, read_visitors(spark, data_dir), read_job(spark, data_dir), window_seconds)
+
+
+def job_recommendation_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each job, the ``k`` other jobs that its visitors also click most."""
+    return audience.job_recommendation_pairs(_events(spark, data_dir, [CLICK]), read_visitors(spark, data_dir), k)

@@ -84,6 +84,12 @@ def repaired_sql(fact: str) -> str:
 
 WAREHOUSE_HISTORY_REPAIR_SQL = repaired_sql(_HISTORY)
 
+WAREHOUSE_WITHOUT_BOTS_SQL = f"""
+WITH tracking AS (SELECT * FROM main.tracking
+                  WHERE create_time NOT IN (SELECT create_time FROM event_visitor WHERE visitor_id IN (1, 2, 3)))
+SELECT * FROM ({INCREMENTAL_REFRESH_SQL})
+"""
+
 DASHBOARD_DATA_MART_SQL = f"""
 WITH w AS (SELECT * FROM ({repaired_sql(INCREMENTAL_REFRESH_SQL)})),
 d AS (SELECT job_id, dates, coalesce(sum(clicks), 0) AS clicks, coalesce(sum(spend_hour), 0) AS spend,

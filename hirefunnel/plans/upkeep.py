@@ -1,12 +1,15 @@
-"""Keeping the warehouse and what is built on it in order: repairs of old loads, and the dashboard's mart."""
+"""Keeping the warehouse and what is built on it in order: repairs of old loads, restatements without bots, and the dashboard's mart."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirefunnel.operators.joins import join_lookup
 from hirefunnel.operators.mart import MART_COLUMNS, MART_SCHEMA, mart_rows
+from hirefunnel.operators.prepare import counted_events
 from hirefunnel.operators.repair import dates_to_repair, repair_buckets
+from hirefunnel.plans.incremental import owned_rows, stage_dates
 from hirefunnel.sources.session import new_table_name
 from hirefunnel.sources.warehouse import create_partitioned_table, publish_partitions, read_table, replace_dates, stage_rows
 
@@ -26,6 +29,24 @@ def repair_warehouse(spark: SparkSession, table: str, run_dir: str) -> list:
     return dates
 
 
+def restate_without_visitors(
+    spark: SparkSession, table: str, log: DataFrame, job: DataFrame, visitors: DataFrame, unwanted, first: dt.date, run_dir: str
+) -> list:
+    """Rebuild the warehouse's dates from ``first`` on as if the visitors ``unwanted`` had never come; return the dates rebuilt.
+
+    Only dates with such events are written, and they are published like any load:
+    if the write fails, the table stays as it was. The log is only read.
+    """
+    theirs = visitors.where(F.col("visitor_id").isin(list(unwanted))).select("create_time")
+    their_events = counted_events(join_lookup(owned_rows(log, first), theirs, "create_time", "left_semi"), from_date=first)
+    dates = sorted(r[0] for r in their_events.select(F.to_date("event_time")).distinct().collect())
+    if dates:
+        others = join_lookup(log, theirs, "create_time", "left_anti")
+        staging, location, _ = stage_dates(spark, others, job, run_dir, dates[0], dates[-1], dates)
+        publish_partitions(spark, table, staging, location, dates)
+    return dates
+
+
 def refresh_mart(spark: SparkSession, warehouse: str, job: DataFrame, mart: str, run_dir: str, first: dt.date | None = None) -> None:
     """Rebuild the mart's dates from ``first`` on (all without it), carrying on the totals of the dates before.
 

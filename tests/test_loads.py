@@ -18,6 +18,7 @@ CASES = [
     (loads.etl_cycle, incremental_sql.ETL_CYCLE_SQL),
     (loads.rebuild_dates, incremental_sql.REBUILD_DATES_SQL),
     (loads.warehouse_history_repair, incremental_sql.WAREHOUSE_HISTORY_REPAIR_SQL),
+    (loads.warehouse_without_bots, incremental_sql.WAREHOUSE_WITHOUT_BOTS_SQL),
     (loads.dashboard_data_mart, incremental_sql.DASHBOARD_DATA_MART_SQL),
     (loads.warehouse_partitioned_scan, incremental_sql.WAREHOUSE_PARTITIONED_SCAN_SQL),
     (loads.event_time_from_uuid, backfill_sql.EVENT_TIME_FROM_UUID_SQL),

@@ -7,7 +7,7 @@ from tables import data_dir, duck
 from support import assert_same_rows, duck_rows
 
 from hirefunnel.jobs import reports as jobs
-from hirefunnel.operators import attribution_sql, marks_sql, quality_sql, reports_sql
+from hirefunnel.operators import attribution_sql, audience_sql, marks_sql, quality_sql, reports_sql
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -34,6 +34,9 @@ CASES = [
     (jobs.publisher_hourly_bot_bursts, quality_sql.PUBLISHER_HOURLY_BOT_BURSTS_SQL),
     (jobs.last_click_attribution, attribution_sql.LAST_CLICK_ATTRIBUTION_SQL),
     (jobs.job_funnel_latency, attribution_sql.JOB_FUNNEL_LATENCY_SQL),
+    (jobs.campaign_reach, audience_sql.CAMPAIGN_REACH_SQL),
+    (jobs.company_click_invoices, audience_sql.COMPANY_CLICK_INVOICES_SQL),
+    (jobs.job_recommendation_pairs, audience_sql.JOB_RECOMMENDATION_PAIRS_SQL),
     (jobs.fact_duplicate_buckets, quality_sql.FACT_DUPLICATE_BUCKETS_SQL),
     (jobs.fact_reconciliation, quality_sql.FACT_RECONCILIATION_SQL),
     (jobs.source_mark, marks_sql.SOURCE_MARK_SQL),

@@ -149,3 +149,27 @@ def test_quiet_deliveries_end_no_watch(spark, job):
         incremental.poll(spark, lambda: spark.createDataFrame(log, TRACKING_SCHEMA), job, "wh_quiet", marks, run, interval_seconds=0)
     found = read_table(spark, "wh_quiet").where("dates >= DATE'2026-05-01'").collect()
     assert [(r.dates, r.clicks) for r in found] == [(dt.date(2026, 5, 2), 2)]
+
+
+def test_restating_without_a_visitor_touches_only_their_dates(spark, job, monkeypatch):
+    run = tempfile.mkdtemp(prefix="restate-")
+    log = spark.createDataFrame(OLD + NEW, TRACKING_SCHEMA)
+    history = [(1, dt.date(2026, 4, 1), 1, 1, 100, 5, 7, None, None, None, 2, 1.0, 2, None, "old")] * 2
+    incremental.seed_warehouse(spark, spark.createDataFrame(history, FACT_SCHEMA), "wh_restated", f"{run}/wh")
+    first = dt.date(2026, 5, 1)
+    incremental.rebuild_dates(spark, log, job, "wh_restated", run, first, dt.date(2028, 1, 1))
+    loaded = rows_of(read_table(spark, "wh_restated"))
+    # Visitor 9 made all events of May 1st (a0, a3, a6), and the one a year ahead.
+    visitors = spark.createDataFrame([("a0", 9), ("a3", 9), ("a6", 9), ("b2", 9), ("a1", 8)], "create_time string, visitor_id long")
+    restate = lambda unwanted: upkeep.restate_without_visitors(spark, "wh_restated", log, job, visitors, unwanted, first, run)
+    assert restate([]) == [] and rows_of(read_table(spark, "wh_restated")) == loaded
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "stage_rows", lambda *a, **k: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            restate([9])
+    assert rows_of(read_table(spark, "wh_restated")) == loaded
+    assert restate([9]) == [dt.date(2026, 5, 1), dt.date(2027, 5, 2)]
+    left = rows_of(read_table(spark, "wh_restated"))
+    assert left == [r for r in loaded if r[1] not in (dt.date(2026, 5, 1), dt.date(2027, 5, 2))]
+    restate([9])
+    assert rows_of(read_table(spark, "wh_restated")) == left
