@@ -35,3 +35,11 @@ FROM (SELECT job_id, CASE WHEN event_time - click_time <= INTERVAL 24 HOUR
                           THEN epoch_us(event_time) - epoch_us(click_time) END AS delay FROM linked)
 GROUP BY job_id
 """
+
+APPLICATION_CREDITS_SQL = f"""
+{_LINKED}
+SELECT create_time, job_id, custom_track, event_time,
+       CASE WHEN event_time - click_time <= INTERVAL 24 HOUR THEN click_publisher ELSE publisher_id END AS credited_publisher_id,
+       CASE WHEN event_time - click_time <= INTERVAL 24 HOUR THEN click_time END AS click_time
+FROM linked
+"""
