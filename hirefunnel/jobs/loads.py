@@ -128,15 +128,10 @@ def warehouse_partitioned_scan(
 ) -> DataFrame:
     """The warehouse table read in ``slices`` parallel slices of ``column``.
 
-    Without bounds, the column's range (one small aggregate) sets them.
+    Slices hold about equally many of the rows within the bounds, or of all rows without them.
     """
     use_utc(spark)
     fact = read_fact_history(spark, data_dir)
-    if lower is None or upper is None:
-        lo, hi = fact.agg(F.min(column), F.max(column)).first()
-        lower = lo if lower is None else lower
-        upper = (hi + 1 if hi is not None else 1) if upper is None else upper
-        lower = 0 if lower is None else lower
     return scans.sliced_scan(fact, column, lower, upper, slices).select(*FACT_COLUMNS)
 
 

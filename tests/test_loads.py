@@ -95,6 +95,19 @@ def test_sliced_scan_covers_every_row_once(spark):
         )
 
 
+def test_slices_are_even_and_need_no_shuffle(spark):
+    from hirefunnel.sources.scans import slice_conditions, sliced_scan, split_points
+    from hirefunnel.sources.tables import read_fact_history
+
+    fact = read_fact_history(spark, data_dir("sf0.01"))
+    parts = slice_conditions("job_id", split_points(fact, "job_id", None, None, 8))
+    sizes = [fact.where(part).count() for part in parts]
+    assert sum(sizes) == fact.count() and max(sizes) <= 2 * sum(sizes) / 8
+    assert "Exchange" not in sliced_scan(fact, "job_id")._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(ValueError):
+        sliced_scan(fact, "job_id", slices=0)
+
+
 def test_uuid_vectors(spark):
     from pyspark.sql import functions as F
 
