@@ -51,3 +51,14 @@ def test_stop_between_statements(spark, changes):
         assert {d for _, d in read()} >= set(DAYS[:3])
     publish(spark)
     assert read() == [(2, DAYS[0]), (2, DAYS[1]), (2, DAYS[3])]
+
+
+def test_finding_a_partition_runs_no_job(spark):
+    run, table = tempfile.mkdtemp(prefix="publish-"), "located"
+    stage(spark, table, run, [(1, d) for d in DAYS])
+    spark.sparkContext.setJobGroup("locating", "")
+    try:
+        assert warehouse.partition_location(spark, table, DAYS[1]).endswith(f"dates={DAYS[1]}")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("locating")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
