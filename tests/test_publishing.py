@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from hirefunnel.sources import warehouse
+from hirefunnel.schema import TRACKING_SCHEMA
+from hirefunnel.sources import log_store, warehouse
 
 SCHEMA = "job_id bigint, dates date"
 DAYS = [dt.date(2026, 5, d) for d in range(1, 5)]
@@ -62,3 +63,19 @@ def test_finding_a_partition_runs_no_job(spark):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("locating")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_stopped_upsert_loses_no_key(spark):
+    run, table = tempfile.mkdtemp(prefix="upsert-"), "keyed_log_stopped"
+    # Events made up for the test: two arrival days, and a key without a time inside.
+    keys = ["3b52d2fb-474c-11f1-84e1-0b0000005a07", "3b52d2fb-4815-11f1-84e1-0b0000005a07", "no time"]
+    rows = lambda bid: spark.createDataFrame([(k, bid, 1, "click", 1, 1, 1, None) for k in keys], TRACKING_SCHEMA)
+    bids = lambda: sorted(r["bid"] for r in log_store.read_keyed_log(spark, table).collect())
+    log_store.create_keyed_log(spark, table, f"{run}/{table}")
+    log_store.upsert_log(spark, table, rows(1), run)
+    with pytest.raises(Stopped):
+        log_store.upsert_log(StoppingSession(spark, 1), table, rows(2), run)
+    assert len(bids()) == len(keys)
+    log_store.upsert_log(spark, table, rows(2), run)
+    log_store.upsert_log(spark, table, rows(2), run)
+    assert bids() == [2, 2, 2]
