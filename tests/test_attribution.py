@@ -63,3 +63,10 @@ def test_medians_of_even_and_odd_numbers(spark):
     groups = {k: [rng.choice([5, 1_500_000, 1_500_001, rng.randrange(10**8)]) for _ in range(n)] for k, n in enumerate([1, 2, 3, 10, 11, 200])}
     values = spark.createDataFrame([(k, v) for k, found in groups.items() for v in found], "k long, v long")
     assert {r.k: r["median"] for r in exact_medians(values, "k", "v").collect()} == {k: statistics.median(v) for k, v in groups.items()}
+
+
+def test_latency_matches_events_once(spark):
+    events = spark.createDataFrame([r[:6] for r in made_up_events()], EVENTS)
+    visitors = spark.createDataFrame([(r[0], r[6]) for r in made_up_events()], "create_time string, visitor_id long")
+    plan = job_funnel_latency(events, visitors)._jdf.queryExecution().toString()
+    assert "custom_track" not in plan  # totals and medians read the stored delays, not the events
