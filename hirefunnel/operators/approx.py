@@ -9,11 +9,21 @@ HASH_SPACE = float(1 << 53)
 
 
 def approx_distinct_publishers_per_job(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per job: exact event count and a HyperLogLog++ estimate of its distinct publishers."""
-    return events.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("publisher_id", rsd).cast("double").alias("publishers"),
+    """Per job: exact event count and a HyperLogLog++ estimate of its distinct publishers.
+
+    A sketch takes about 13 KB at the default error, so a task that held one for
+    every job would need gigabytes. Here events are first counted per job and
+    publisher, and each task then works through its jobs one sketch at a time.
+    """
+    pairs = events.groupBy("job_id", "publisher_id").agg(F.count(F.lit(1)).alias("_n"))
+    job = Window.partitionBy("job_id")
+    per_job = pairs.select(
+        "job_id",
+        F.sum("_n").over(job).alias("events"),
+        F.approx_count_distinct("publisher_id", rsd).over(job).cast("double").alias("publishers"),
+        F.row_number().over(job.orderBy("publisher_id")).alias("_row"),
     )
+    return per_job.where("_row = 1").drop("_row")
 
 
 def approx_click_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import defaultdict
 
+from hirefunnel.operators.approx import approx_distinct_publishers_per_job
 from hirefunnel.operators.attribution import exact_medians, job_funnel_latency, last_click_attribution
 
 EVENTS = "create_time string, event_time timestamp, job_id long, custom_track string, bid int, publisher_id long"
@@ -70,3 +71,11 @@ def test_latency_matches_events_once(spark):
     visitors = spark.createDataFrame([(r[0], r[6]) for r in made_up_events()], "create_time string, visitor_id long")
     plan = job_funnel_latency(events, visitors)._jdf.queryExecution().toString()
     assert "custom_track" not in plan  # totals and medians read the stored delays, not the events
+
+
+def test_distinct_publishers_hold_one_sketch_at_a_time(spark):
+    rows = [(job, site) for job in range(40) for site in range(job + 1) for _ in range(2)]
+    found = approx_distinct_publishers_per_job(spark.createDataFrame(rows, "job_id long, publisher_id long"))
+    for r in found.collect():
+        assert r["events"] == 2 * (r["job_id"] + 1) and abs(r["publishers"] - r["job_id"] - 1) <= 0.1 * (r["job_id"] + 1)
+    assert "partial_approx_count_distinct" not in found._jdf.queryExecution().toString()
