@@ -89,7 +89,8 @@ def validate_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str
         new_keys = judged.where(~F.coalesce(F.col("seen"), F.lit(False))).select(
             "create_time", ARRIVAL_COLUMN, F.lit(batch_id).alias(BATCH_COLUMN)
         )
-        _write_batch(new_keys, f"{out}/keys", ARRIVAL_COLUMN)
+        # Otherwise every task would write a file for every arrival day.
+        _write_batch(new_keys.hint("rebalance", ARRIVAL_COLUMN), f"{out}/keys", ARRIVAL_COLUMN)
     finally:
         judged.unpersist()
         cached.unpersist()
