@@ -14,6 +14,8 @@ from hirefunnel.functions.timeparse import (
 from hirefunnel.functions.uuidtime import (
     V1_UUID_PATTERN,
     is_v1_uuid,
+    packed_key,
+    unpacked_key,
     uuid_v1_micros,
     uuid_v1_text,
     uuid_v1_time,
@@ -27,7 +29,9 @@ __all__ = [
     "event_hour",
     "format_seconds",
     "is_v1_uuid",
+    "packed_key",
     "parse_event_time",
+    "unpacked_key",
     "uuid_v1_micros",
     "uuid_v1_text",
     "uuid_v1_time",
