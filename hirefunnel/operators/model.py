@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hirefunnel.operators.joins import join_lookup
 from hirefunnel.operators.warehouse import attach_company
 from hirefunnel.schema import QUALIFIED, UNQUALIFIED
+from hirefunnel.sources.session import shared_root
 
 FEATURES = ["job_id", "publisher_id", "campaign_id", "group_id", "company_id", "hours"]
 PRIOR_APPLICATIONS = 20.0
@@ -56,7 +57,10 @@ def add_rates(apps: DataFrame) -> DataFrame:
 
 def fit_and_score(events: DataFrame, job: DataFrame, reg_param: float = 0.001, max_iter: int = 50, fraction: float = 0.2) -> DataFrame:
     """Every application with ``p_qualified``; ``held_out`` marks those the model never saw."""
-    apps = add_rates(applications(events, job).withColumn("part", split(F.col("create_time"), fraction)))
+    apps = applications(events, job).withColumn("part", split(F.col("create_time"), fraction))
+    # Each feature's rates and the fit read the applications again; without a checkpoint each would clean the whole log anew.
+    shared_root(events.sparkSession)
+    apps = add_rates(apps.checkpoint())
     data = VectorAssembler(inputCols=[f"odds_{c}" for c in FEATURES], outputCol="features").transform(apps)
     model = LogisticRegression(labelCol="qualified", regParam=reg_param, maxIter=max_iter).fit(data.where(F.col("part") == "fit"))
     return model.transform(data).select(
