@@ -3,9 +3,12 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
 from tables import data_dir
 
 from hirefunnel.jobs import batch, reports
+from hirefunnel.operators.prepare import dedup_events
+from hirefunnel.schema import TRACKING_SCHEMA
 
 
 def _plan(df) -> str:
@@ -38,3 +41,13 @@ def test_reports_aggregate_before_the_company_lookup(spark):
     join = plan.index("BroadcastHashJoin")
     assert plan.count("tracking.parquet") == 1
     assert "HashAggregate" in plan[join:]
+
+
+def test_dedup_deals_rows_out_before_it_holds_them(spark):
+    # Made-up log rows; half of them are replays.
+    log = spark.range(20).select(*[(F.col("id") % 10).cast(f.dataType).alias(f.name) for f in TRACKING_SCHEMA])
+    found = dedup_events(log)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange")[1]
+    assert found.count() == 10
