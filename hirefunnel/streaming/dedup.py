@@ -9,7 +9,7 @@ its metadata log, so every first copy is appended exactly once.
 from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.schema import TRACKING_COLUMNS
-from hirefunnel.streaming.hourly_fact import DEFAULT_TRIGGER, read_log_stream, use_rocksdb_state
+from hirefunnel.streaming.hourly_fact import DEFAULT_TRIGGER, read_log_stream, state_partitions, use_rocksdb_state
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
@@ -27,12 +27,13 @@ def start_dedup_stream(
 ):
     """Append each event's first copy to the Parquet table at ``output``."""
     use_rocksdb_state(spark)
-    return (
+    stream = (
         first_copies(read_log_stream(spark, landing, max_files_per_trigger))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
-        .start()
     )
+    with state_partitions(spark):
+        return stream.start()
