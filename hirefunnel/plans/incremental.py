@@ -66,15 +66,19 @@ def refresh_rows(
     first: dt.date,
     last: dt.date | None = None,
     only: list | None = None,
+    date_rows: dict | None = None,
 ):
     """Bucket-freshness fact rows dated in ``[first, last]`` (or just the dates ``only``).
 
     Rows are computed from all events of those dates, whenever they arrived.
+    With ``date_rows``, the log rows of each date, the log is shuffled once, and
+    the rows of a date come out in few tasks, ready to be written.
     """
-    events = counted_events(on_dates(tracking, first, last, only), from_date=first, to_date=last)
+    rows = on_dates(tracking, first, last, only)
+    day = F.substring("ts", 1, 10)
     if only is not None:
-        events = events.where(F.to_date("event_time").isin(list(only)))
-    return in_date_range(hourly_fact(events, job, "bucket"), first, last)
+        rows = rows.where(day.isin([d.isoformat() for d in only]))
+    return hourly_fact(counted_events(rows, from_date=first, to_date=last, date_rows=date_rows), job, "bucket")
 
 
 def log_fingerprint(tracking: DataFrame) -> DataFrame:
@@ -86,12 +90,15 @@ def log_fingerprint(tracking: DataFrame) -> DataFrame:
     narrow aggregate with map-side combining; its output has one row per
     date in the log's span.
     """
-    t = parse_event_time("ts")
     row_hash = F.xxhash64(*[F.col(c) for c in TRACKING_COLUMNS])
-    return tracking.groupBy(F.to_date(t).alias("dates")).agg(
-        F.max(t).alias("latest"),
+    # Selected first, so that each time is parsed once.
+    time = parse_event_time("ts")
+    day = F.to_date(time)
+    timed = tracking.select(time.alias("time"), day.alias("dates"), row_hash.alias("row_hash"))
+    return timed.groupBy("dates").agg(
+        F.max("time").alias("latest"),
         F.count(F.lit(1)).alias("rows"),
-        F.bit_xor(row_hash).alias("digest"),
+        F.bit_xor("row_hash").alias("digest"),
     )
 
 
@@ -118,14 +125,19 @@ def stage_dates(
     first: dt.date,
     last: dt.date | None = None,
     only: list | None = None,
+    date_rows: dict | None = None,
 ) -> tuple[str, str, int]:
     """Write the recomputed rows of ``[first, last]`` (or of the dates ``only``) to a fresh staging table.
 
+    ``date_rows`` gives the log rows of each date and is counted if absent.
     Returns the staging table, its location and its row count.
     """
+    if date_rows is None:
+        counted = in_date_range(log_fingerprint(owned_rows(tracking, first)).select("dates", "rows"), first, last)
+        date_rows = {r["dates"]: r["rows"] for r in counted.collect()}
     staging = new_table_name("staging")
     location = f"{run_dir}/{staging}"
-    stage_rows(spark, refresh_rows(tracking, job, first, last, only), staging, location)
+    stage_rows(spark, refresh_rows(tracking, job, first, last, only, date_rows), staging, location, dealt=True)
     return staging, location, spark.table(staging).count()
 
 
@@ -168,18 +180,20 @@ def incremental_refresh(
     if mark is None:
         mark = warehouse_mark(spark, table)
     first = first_owned_date(mark, lookback)
-    latest = F.max(parse_event_time("ts")).alias("source_mark")
-    source = owned_rows(tracking, first).agg(latest, F.count(F.lit(1)).alias("rows")).first()
-    if source["source_mark"] is None:
+    by_date = log_fingerprint(owned_rows(tracking, first)).select("dates", "latest", "rows").collect()
+    source_mark = max((collected_utc(r["latest"]) for r in by_date if r["latest"] is not None), default=None)
+    rows_read = sum(r["rows"] for r in by_date)
+    if source_mark is None:
         # Nothing on the owned dates; an older event still tells a quiet log from an empty one.
-        source = tracking.agg(latest, F.lit(0).alias("rows")).first()
-    if source["source_mark"] is None:
+        source_mark, rows_read = collected_utc(tracking.agg(F.max(parse_event_time("ts"))).first()[0]), 0
+    if source_mark is None:
         log.info("no new data: the log holds no parsable event time")
         return 0
-    staging, location, rows = stage_dates(spark, tracking, job, run_dir, first)
+    date_rows = {r["dates"]: r["rows"] for r in by_date if r["dates"] is not None}
+    staging, location, rows = stage_dates(spark, tracking, job, run_dir, first, date_rows=date_rows)
     replace_dates(spark, table, staging, location, first)
     if mark_table is not None:
-        store_mark(spark, mark_table, LOAD_NAME, collected_utc(source["source_mark"]), first, source["rows"])
+        store_mark(spark, mark_table, LOAD_NAME, source_mark, first, rows_read)
     return rows
 
 
@@ -275,14 +289,15 @@ def publish_cycle(
     plan: CyclePlan,
 ) -> int:
     """Stage and publish the dates the plan must rebuild; return the rows written."""
+    date_rows = {d: n for d, n, _ in plan.fingerprints}
     if plan.dirty is None:
-        staging, location, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from)
+        staging, location, rows = stage_dates(spark, tracking, job, run_dir, plan.owned_from, date_rows=date_rows)
         replace_dates(spark, table, staging, location, plan.owned_from)
         return rows
     if not plan.dirty:
         return 0
     staging, location, rows = stage_dates(
-        spark, tracking, job, run_dir, min(plan.dirty), max(plan.dirty), plan.dirty
+        spark, tracking, job, run_dir, min(plan.dirty), max(plan.dirty), plan.dirty, date_rows
     )
     publish_partitions(spark, table, staging, location, plan.dirty)
     return rows

@@ -10,6 +10,7 @@ from hirefunnel.operators.joins import join_lookup
 from hirefunnel.operators.mart import MART_COLUMNS, MART_SCHEMA, mart_rows
 from hirefunnel.operators.prepare import counted_events, with_buckets
 from hirefunnel.operators.repair import dates_to_repair, repair_buckets
+from hirefunnel.plans import incremental
 from hirefunnel.plans.incremental import owned_rows, refresh_rows
 from hirefunnel.schema import BUCKET_KEY, DEFAULTED_IDS
 from hirefunnel.sources.session import new_table_name, shared_root
@@ -50,7 +51,7 @@ def restate_without_visitors(
         untouched = join_lookup(read_table(spark, table).where(F.col("dates").isin(dates)), buckets, BUCKET_KEY, "left_anti")
         restated = refresh_rows(others, job, dates[0], dates[-1], dates)
         staging = new_table_name("restated")
-        stage_rows(spark, untouched.unionByName(restated), staging, f"{run_dir}/{staging}")
+        incremental.stage_rows(spark, untouched.unionByName(restated), staging, f"{run_dir}/{staging}")
         publish_partitions(spark, table, staging, f"{run_dir}/{staging}", dates)
     return dates
 

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from hirefunnel.operators import prepare
 from hirefunnel.operators.model import fit_and_score
+from hirefunnel.plans.incremental import refresh_rows
 from hirefunnel.plans.upkeep import rows_in_buckets
 from hirefunnel.schema import JOB_SCHEMA, TRACKING_SCHEMA
 
@@ -28,3 +30,18 @@ def test_only_rows_of_wanted_hours_are_restated(spark):
     buckets = spark.createDataFrame([(7, dt.date(2026, 5, 4), 10, 0, 0, 0)], "job_id long, dates date, hours int, publisher_id long, campaign_id long, group_id long")
     found = rows_in_buckets(spark.createDataFrame(there + elsewhere, TRACKING_SCHEMA), buckets)
     assert sorted(tuple(r) for r in found.collect()) == sorted(there, key=lambda r: (r[0], r[6] or 0))
+
+
+def test_a_load_shuffles_its_events_once(spark, monkeypatch):
+    # Made-up log rows: a busy date, split over several lots, and a quiet one; every event twice, missing ids and ids of 0.
+    at = lambda i: f"2026-05-0{4 if i % 10 else 5} {i % 3:02d}:00:{i % 60:02d}"
+    rows = [(f"e{i}", i % 4, i % 2 or None, ("click", "qualified")[i % 2], 0, i % 5, (None, 0, 7)[i % 3], at(i)) for i in range(200)]
+    log, job = spark.createDataFrame(rows + rows, TRACKING_SCHEMA), spark.createDataFrame([], JOB_SCHEMA)
+    monkeypatch.setattr(prepare, "LOT_EVENTS", 100)
+    first, second = dt.date(2026, 5, 4), dt.date(2026, 5, 5)
+    loaded = refresh_rows(log, job, first, second, date_rows={first: 360, second: 40})
+    assert loaded._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = sorted(map(str, loaded.collect()))
+    assert found == sorted(map(str, refresh_rows(log, job, first, second).collect())) and len(found) > 10
+    placed = prepare.counted_events(log, date_rows={first: 360, second: 40}).select("lot", F.to_date("event_time").alias("dates")).distinct()
+    assert {r["dates"]: r["count"] for r in placed.groupBy("dates").count().collect()} == {first: 4, second: 1}
