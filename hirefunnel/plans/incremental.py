@@ -26,7 +26,7 @@ from hirefunnel.operators.marks import target_mark
 from hirefunnel.operators.prepare import counted_events
 from hirefunnel.operators.warehouse import hourly_fact
 from hirefunnel.schema import FACT_COLUMNS, TRACKING_COLUMNS
-from hirefunnel.sources.event_log import on_dates
+from hirefunnel.sources.event_log import EVENT_DATE, on_dates
 from hirefunnel.sources.session import collected_utc, given_utc, new_table_name
 from hirefunnel.sources.warehouse import (
     create_mark_table,
@@ -93,7 +93,7 @@ def log_fingerprint(tracking: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in TRACKING_COLUMNS])
     # Selected first, so that each time is parsed once.
     time = parse_event_time("ts")
-    day = F.to_date(time)
+    day = F.col(EVENT_DATE) if EVENT_DATE in tracking.columns else F.to_date(time)
     timed = tracking.select(time.alias("time"), day.alias("dates"), row_hash.alias("row_hash"))
     return timed.groupBy("dates").agg(
         F.max("time").alias("latest"),

@@ -64,12 +64,12 @@ def load_table(spark: SparkSession, log: DataFrame, job: DataFrame, table: str,
     location = location.rstrip("/")
     state = stored_state(spark, location)
     # One row per event date, however large the log.
-    now = {r["dates"]: (r["rows"], r["digest"]) for r in log_fingerprint(log).collect() if r["dates"] is not None}
+    now = {r["dates"]: (r["rows"], r["digest"]) for r in log_fingerprint(log).drop("latest").collect() if r["dates"] is not None}
     changed = sorted(d for d, found in now.items() if d not in state or (state[d]["log_rows"], state[d]["digest"]) != found)
     if changed:
         folder = f"{location}/data/{uuid.uuid4().hex}"
-        rows = refresh_rows(log, job, changed[0], changed[-1], changed)
-        rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+        rows = refresh_rows(log, job, changed[0], changed[-1], changed, {d: now[d][0] for d in changed})
+        rows.write.partitionBy(PARTITION_COLUMN).parquet(folder)
         built = {r[0] for r in spark.read.schema(FACT_SCHEMA).parquet(folder).select(PARTITION_COLUMN).distinct().collect()}
         run = 1 + max((r["run"] for r in state.values()), default=0)
         kept = [(run, d, r["folder"], r["log_rows"], r["digest"]) for d, r in state.items() if d not in changed]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.operators import prepare
 from hirefunnel.operators.model import fit_and_score
-from hirefunnel.plans.incremental import refresh_rows
+from hirefunnel.plans.incremental import log_fingerprint, refresh_rows
 from hirefunnel.plans.upkeep import rows_in_buckets
 from hirefunnel.schema import JOB_SCHEMA, TRACKING_SCHEMA
 
@@ -45,3 +45,9 @@ def test_a_load_shuffles_its_events_once(spark, monkeypatch):
     assert found == sorted(map(str, refresh_rows(log, job, first, second).collect())) and len(found) > 10
     placed = prepare.counted_events(log, date_rows={first: 360, second: 40}).select("lot", F.to_date("event_time").alias("dates")).distinct()
     assert {r["dates"]: r["count"] for r in placed.groupBy("dates").count().collect()} == {first: 4, second: 1}
+
+
+def test_a_log_stored_by_date_is_compared_without_reading_times(spark):
+    log = spark.createDataFrame([], TRACKING_SCHEMA).withColumn("event_date", F.lit(None).cast("date"))
+    compared = log_fingerprint(log).drop("latest")
+    assert "RLIKE" not in compared._jdf.queryExecution().optimizedPlan().toString()
